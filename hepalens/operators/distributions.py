@@ -115,14 +115,14 @@ def density_profile(scored: DataFrame, column: str = "Total_Bilirubin", points:
     weights = scored.filter(v.isNotNull()).groupBy(v.alias("_v")).agg(F.count(F.lit(1)).alias("_w"))
     grid = weights.select("_v", "_w", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
     x = lo + F.col("point").cast("double") * step
-    z = (x - F.col("_v")) / h
+    z = F.try_divide(x - F.col("_v"), h)
     kernel = F.exp(-(z * z) / F.lit(2.0)) / F.lit(math.sqrt(2.0 * math.pi))
     sums = grid.groupBy("point").agg(F.sum(F.col("_w") * kernel).alias("_s"))
     defined = (hi > lo) & (h > 0)
     return sums.select(
         F.col("point").cast("int").alias("point"),
         x.alias("x"),
-        F.when(defined, F.col("_s") / (n * h)).alias("density"),
+        F.when(defined, F.try_divide(F.col("_s"), n * h)).alias("density"),
     )
 
 
