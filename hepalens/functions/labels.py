@@ -49,5 +49,8 @@ def severity_of(prediction: str | Column = "prediction", positive: float = spec.
 
 
 def is_sick(diagnosis: str | Column = "diagnosis", sick: str = spec.SICK) -> Column:
-    """True when the stored diagnosis is exactly the sick text; null diagnosis counts as false."""
-    return F.coalesce(_col(diagnosis) == F.lit(sick), F.lit(False))
+    """True when the stored diagnosis is exactly the sick text (null for a null diagnosis).
+
+    A plain equality, so a filter on it reaches the Parquet scan.
+    """
+    return _col(diagnosis) == F.lit(sick)

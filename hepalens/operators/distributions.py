@@ -20,48 +20,69 @@ def _value(c: str) -> Column:
     return F.col(c).cast("double")
 
 
+def value_histogram(df: DataFrame, columns: list[str], name_col: str = "indicator") -> DataFrame:
+    """(column name, value, count) over the non-null values of ``columns``, one scan.
+
+    Values are taken as doubles; the aggregate combines map-side, so the
+    shuffle carries one row per distinct value per partition.
+    """
+    flat = []
+    for c in columns:
+        flat += [F.lit(c), _value(c)]
+    long = df.select(F.stack(F.lit(len(columns)), *flat).alias(name_col, "_v"))
+    return long.filter(F.col("_v").isNotNull()).groupBy(name_col, "_v").agg(F.count(F.lit(1)).alias("_cnt"))
+
+
+def quantiles_from_histogram(hist: DataFrame, probs: dict[str, float], name_col: str = "indicator") -> DataFrame:
+    """Type-7 quantiles per column from a value histogram.
+
+    Position h = p * (n - 1) counts from 0; the result is the value at rank
+    floor(h) plus the fraction of the step to the next rank.  Each histogram
+    row knows how many values sort before it, so the value at rank r is the
+    largest value with fewer than r + 1 values before it.
+    """
+    by_col = Window.partitionBy(name_col)
+    before = by_col.orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)
+    ranked = hist.withColumn("_n", F.sum("_cnt").over(by_col)).withColumn(
+        "_before", F.coalesce(F.sum("_cnt").over(before), F.lit(0))
+    )
+    aggs = [F.first("_n").alias("n_values")]
+    for name, p in probs.items():
+        h = F.lit(p) * (F.col("_n") - 1).cast("double")
+        r = F.floor(h)
+        r_next = F.least(r + 1, F.col("_n") - 1)
+        lo = F.max(F.when(F.col("_before") <= r, F.col("_v")))
+        hi = F.max(F.when(F.col("_before") <= r_next, F.col("_v")))
+        frac = F.first(h - r)
+        aggs.append((lo + frac * (hi - lo)).alias(name))
+    return ranked.groupBy(name_col).agg(*aggs)
+
+
 def box_summary(scored: DataFrame, indicators: list[str] = spec.BOX_INDICATORS) -> DataFrame:
     """Per indicator: count, type-7 quartiles, Tukey whiskers and the outlier count.
 
-    Two scans: one aggregate for counts and exact quartiles, one for the
-    whiskers and outliers against the fences.  Exact quartiles keep one
-    (value, count) map per column, so memory follows the number of distinct
-    values, not rows; ``box_summary_approx`` covers unbounded value sets.
-    Values beyond the fences are exactly those beyond the whiskers.
+    One scan builds a (indicator, value, count) histogram; quartiles, fences,
+    whiskers and outliers are computed from it.  Memory follows the number of
+    distinct values, not rows; ``box_summary_approx`` covers columns whose
+    distinct values are unbounded.  Values beyond the fences are exactly those
+    beyond the whiskers.
     """
-    probs = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
-    stats = scored.agg(
-        *[F.count(_value(c)).alias(f"n_{c}") for c in indicators],
-        *[F.percentile(_value(c), probs).alias(f"q_{c}") for c in indicators],
+    hist = value_histogram(scored, indicators)
+    quarts = quantiles_from_histogram(hist, {"q1": 0.25, "median": 0.5, "q3": 0.75})
+    iqr = F.col("q3") - F.col("q1")
+    fences = quarts.withColumn("_lo", F.col("q1") - F.lit(1.5) * iqr).withColumn("_hi", F.col("q3") + F.lit(1.5) * iqr)
+    v = F.col("_v")
+    inside = (v >= F.col("_lo")) & (v <= F.col("_hi"))
+    joined = hist.join(fences, on="indicator", how="inner")
+    return joined.groupBy("indicator").agg(
+        F.first("n_values").cast("bigint").alias("n_values"),
+        F.first("q1").alias("q1"),
+        F.first("median").alias("median"),
+        F.first("q3").alias("q3"),
+        F.min(F.when(inside, v)).alias("lower_whisker"),
+        F.max(F.when(inside, v)).alias("upper_whisker"),
+        F.coalesce(F.sum(F.when(~inside, F.col("_cnt"))), F.lit(0)).cast("bigint").alias("n_outliers"),
     )
-    second = []
-    for c in indicators:
-        q1 = stats.select(F.col(f"q_{c}")[0]).scalar()
-        q3 = stats.select(F.col(f"q_{c}")[2]).scalar()
-        lo = q1 - F.lit(1.5) * (q3 - q1)
-        hi = q3 + F.lit(1.5) * (q3 - q1)
-        v = _value(c)
-        inside = (v >= lo) & (v <= hi)
-        second += [
-            F.min(F.when(inside, v)).alias(f"lw_{c}"),
-            F.max(F.when(inside, v)).alias(f"uw_{c}"),
-            F.count_if((v < lo) | (v > hi)).alias(f"o_{c}"),
-        ]
-    whiskers = scored.agg(*second)
-    flat = []
-    for c in indicators:
-        flat += [
-            F.lit(c),
-            F.col(f"n_{c}"),
-            F.col(f"q_{c}")[0],
-            F.col(f"q_{c}")[1],
-            F.col(f"q_{c}")[2],
-            whiskers.select(f"lw_{c}").scalar(),
-            whiskers.select(f"uw_{c}").scalar(),
-            whiskers.select(f"o_{c}").scalar(),
-        ]
-    names = ["indicator", "n_values", "q1", "median", "q3", "lower_whisker", "upper_whisker", "n_outliers"]
-    return stats.select(F.stack(F.lit(len(indicators)), *flat).alias(*names))
 
 
 def box_summary_approx(

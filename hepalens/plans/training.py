@@ -178,4 +178,4 @@ def roc_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = saved_winner(spark, tables_dir)
     _, test = M.split(M.labelled(_records(spark, tables_dir)))
     scored = M.sick_probability(test, model, keep=[M.LABEL])
-    return rank_sum_auc(scored, score_col="score", label_col=M.LABEL)
+    return rank_sum_auc(scored, score_col="score", label_col=M.LABEL, score_range=(0.0, 1.0))
