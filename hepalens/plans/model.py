@@ -171,6 +171,11 @@ def persisted_splits(records: DataFrame, key: str = "record_id") -> tuple[DataFr
     costs recomputation.
     """
     train, test = split(labelled(records), key)
+    # Iterative fits aggregate over the cached rows once per tree level; a
+    # table stored in few files would leave all but a few cores idle.
+    slots = records.sparkSession.sparkContext.defaultParallelism
+    if records.rdd.getNumPartitions() < slots:
+        train, test = train.repartition(slots), test.repartition(slots)
     return train.persist(StorageLevel.MEMORY_AND_DISK), test.persist(StorageLevel.MEMORY_AND_DISK)
 
 
