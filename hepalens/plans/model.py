@@ -170,22 +170,28 @@ def persisted_splits(records: DataFrame, key: str = "record_id") -> tuple[DataFr
     Lost blocks are recomputed from the table scan, so an executor loss only
     costs recomputation.
     """
-    train, test = split(labelled(records), key)
     # Iterative fits aggregate over the cached rows once per tree level; a
     # table stored in few files would leave all but a few cores idle.
-    slots = records.sparkSession.sparkContext.defaultParallelism
-    if records.rdd.getNumPartitions() < slots:
-        train, test = train.repartition(slots), test.repartition(slots)
+    train, test = split(labelled(spread(records)), key)
     return train.persist(StorageLevel.MEMORY_AND_DISK), test.persist(StorageLevel.MEMORY_AND_DISK)
 
 
+def spread(records: DataFrame) -> DataFrame:
+    """Records over at least one partition per core, for per-row work that costs far more than a shuffle."""
+    if records.isStreaming:
+        return records
+    slots = records.sparkSession.sparkContext.defaultParallelism
+    return records.repartition(slots) if records.rdd.getNumPartitions() < slots else records
+
+
 def score(records: DataFrame, model: PipelineModel, keep: list[str] | None = None) -> DataFrame:
     """Score records: filled record fields, prediction and diagnosis (1 is sick).
 
-    Rows without an Age are skipped by the model; ``unscored`` lists them.
+    Rows without an Age are skipped by the model.  Tree ensembles are costly
+    per row, so inputs stored in few files are spread over all cores first.
     """
     keep = keep if keep is not None else ["record_id"]
-    scored = model.transform(records)
+    scored = model.transform(spread(records))
     return scored.select(
         *keep,
         *spec.RECORD_FIELDS,
@@ -196,7 +202,7 @@ def score(records: DataFrame, model: PipelineModel, keep: list[str] | None = Non
 
 def sick_probability(records: DataFrame, model: PipelineModel, keep: list[str]) -> DataFrame:
     """Model's probability of label 1 next to the kept columns."""
-    scored = model.transform(records)
+    scored = model.transform(spread(records))
     return scored.select(*keep, vector_to_array(F.col("probability"))[1].alias("score"))
 
 

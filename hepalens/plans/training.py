@@ -110,13 +110,27 @@ def train_and_compare_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+# Loaded pipelines by (path, modification time of its metadata): a large
+# forest takes seconds to read back, and successive jobs score with the same one.
+_LOADED: dict[tuple[str, int], object] = {}
+
+
+def _load_cached(spark: SparkSession, path: str):
+    stamp = workspace.modification_time(spark, f"{path}/metadata")
+    key = (path, stamp)
+    if key not in _LOADED:
+        _LOADED.clear()
+        _LOADED[key] = M.load_model(path)
+    return _LOADED[key]
+
+
 def saved_winner(spark: SparkSession, tables_dir: str):
     """The saved winning pipeline; trains and compares first when none is saved yet."""
     report = f"{models_dir(spark, tables_dir)}/comparison_report"
     if not workspace.path_exists(spark, f"{report}/_SUCCESS"):
         train_and_compare_models(spark, tables_dir)
     path = spark.read.parquet(report).filter("is_best").select("model_path").first()[0]
-    return M.load_model(path)
+    return _load_cached(spark, path)
 
 
 def _single_candidate(spark: SparkSession, tables_dir: str, position: int) -> DataFrame:

@@ -53,3 +53,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def local_path(path: str) -> str:
     """The local file-system path of a ``file:`` URI or plain path."""
     return path[len("file:") :] if path.startswith("file:") else path
+
+
+def modification_time(spark: SparkSession, path: str) -> int:
+    """Last modification time (ms) of a file or folder."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getFileStatus(hpath).getModificationTime())
