@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,20 +55,27 @@ def export_cohort_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_csv(spark, path, schema)
 
 
-def refresh_datasets(predictions: DataFrame, views: DataFrame, envelopes: DataFrame) -> dict[str, DataFrame]:
-    """Every data set one dashboard refresh shows, keyed by name."""
+def base_datasets(predictions: DataFrame, views: DataFrame, envelopes: DataFrame) -> dict[str, DataFrame]:
+    """Data sets the others are built from: the latest batches, their default cohort, the recent messages."""
     latest = predictions_log.latest_batches(predictions)
-    cohort = default_cohort(latest, views)
-    recent = parsed_recent(envelopes)
     return {
         "latest_batch": latest,
-        "recent_messages": recent,
-        "cohort_rows": cohort,
-        "live_union": cohorts.live_union(cohort, recent),
+        "cohort_rows": default_cohort(latest, views),
+        "recent_messages": parsed_recent(envelopes),
+    }
+
+
+def derived_datasets(
+    base: dict[str, DataFrame], predictions: DataFrame, views: DataFrame, envelopes: DataFrame
+) -> dict[str, DataFrame]:
+    """Chart and KPI data sets, from the base data sets and the full tables."""
+    cohort = base["cohort_rows"]
+    return {
+        "live_union": cohorts.live_union(cohort, base["recent_messages"]),
         "batch_kpis": cohorts.batch_kpis(predictions, views),
         "diagnosis_shares": distributions.diagnosis_shares(cohort),
         "diagnosis_funnel": distributions.diagnosis_funnel(cohort),
-        "mean_profile": cohorts.mean_profile(latest, views),
+        "mean_profile": cohorts.mean_profile(base["latest_batch"], views),
         "box_summary": distributions.box_summary(cohort),
         "density_profile": distributions.density_profile(cohort),
         "indicator_series": predictions_log.indicator_series(cohort),
@@ -77,25 +85,32 @@ def refresh_datasets(predictions: DataFrame, views: DataFrame, envelopes: DataFr
     }
 
 
+def _write_all(spark: SparkSession, datasets: dict[str, DataFrame], root: str) -> dict[str, str]:
+    paths = {name: f"{root}/{name}" for name in datasets}
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        list(pool.map(lambda name: write_table(datasets[name], paths[name]), list(datasets)))
+    return paths
+
+
 def dashboard_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Compute and store one dashboard refresh; return its manifest (data set, rows, location).
 
-    Each data set is written under a new refresh folder so that a page can
-    load a consistent snapshot while the next refresh is being computed.
+    Each refresh writes under a new folder so that a page can load a
+    consistent snapshot while the next refresh is computed.  The base data
+    sets are written first and the charts are built from the written copies,
+    so the latest batch, its cohort and the recent messages are computed
+    once; independent data sets are written concurrently.
     """
     predictions, views, envelopes = _inputs(spark, tables_dir)
     refresh_id = uuid.uuid4().hex[:12]
     root = workspace.output_dir(spark, tables_dir, "dashboard", refresh_id)
-    manifest = []
-    for name, df in refresh_datasets(predictions, views, envelopes).items():
-        path = f"{root}/{name}"
-        write_table(df, path)
-        manifest.append((refresh_id, name, path))
-    listing = spark.createDataFrame(manifest, "refresh_id string, dataset string, path string")
+    paths = _write_all(spark, base_datasets(predictions, views, envelopes), root)
+    base = {name: spark.read.parquet(path) for name, path in paths.items()}
+    paths.update(_write_all(spark, derived_datasets(base, predictions, views, envelopes), root))
     counted = None
-    for _, name, path in manifest:
+    for name, path in paths.items():
         one = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("n_rows")).select(
-            F.lit(name).alias("dataset"), "n_rows"
+            F.lit(refresh_id).alias("refresh_id"), F.lit(name).alias("dataset"), "n_rows", F.lit(path).alias("path")
         )
         counted = one if counted is None else counted.unionByName(one)
-    return listing.join(counted, on="dataset", how="inner").select("refresh_id", "dataset", "n_rows", "path")
+    return counted

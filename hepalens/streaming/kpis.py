@@ -20,6 +20,7 @@ from hepalens.functions import labels as L
 from hepalens.operators.cohorts import with_deltas
 from hepalens.sinks.files import replace_partitions
 from hepalens.workspace import path_exists
+from hepalens.streaming.triggers import trigger_options
 
 VERSION_COL = "version"
 
@@ -54,7 +55,7 @@ def merge_counts(previous: DataFrame | None, updated: DataFrame) -> DataFrame:
 
 
 def start_live_kpis(
-    spark: SparkSession, log_stream: DataFrame, history_dir: str, checkpoint_dir: str, trigger_interval: str = "10 seconds"
+    spark: SparkSession, log_stream: DataFrame, history_dir: str, checkpoint_dir: str, trigger_interval: str | None = "10 seconds"
 ) -> StreamingQuery:
     """Start the KPI query; every micro-batch writes one full version of the KPI history."""
 
@@ -68,7 +69,7 @@ def start_live_kpis(
         .writeStream.outputMode("update")
         .foreachBatch(process)
         .option("checkpointLocation", checkpoint_dir)
-        .trigger(processingTime=trigger_interval)
+        .trigger(**trigger_options(trigger_interval))
         .start()
     )
 

@@ -16,6 +16,7 @@ from hepalens import spec
 from hepalens.operators.messages import recent_envelopes, with_positions
 from hepalens.sinks.files import replace_partitions
 from hepalens.workspace import path_exists
+from hepalens.streaming.triggers import trigger_options
 
 SNAPSHOT_COL = "snapshot"
 _ENVELOPE = ["topic", "partition", "offset", "timestamp", "value"]
@@ -37,7 +38,7 @@ def start_recent_buffer(
     snapshot_dir: str,
     checkpoint_dir: str,
     n: int = spec.RECENT_MESSAGES,
-    trigger_interval: str = "10 seconds",
+    trigger_interval: str | None = "10 seconds",
 ) -> StreamingQuery:
     """Start the buffer query; every micro-batch stores the current last-N snapshot."""
 
@@ -53,7 +54,7 @@ def start_recent_buffer(
     return (
         envelope_stream.writeStream.foreachBatch(process)
         .option("checkpointLocation", checkpoint_dir)
-        .trigger(processingTime=trigger_interval)
+        .trigger(**trigger_options(trigger_interval))
         .start()
     )
 
