@@ -55,6 +55,14 @@ def export_cohort_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_csv(spark, path, schema)
 
 
+def export_recent_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export the recent raw messages as CSV with a header for download; return the rows read back."""
+    recent = recent_messages(read_table(spark, tables_dir, "lab_messages"))
+    path = workspace.fresh_dir(spark, tables_dir, "exports", "recent_messages")
+    export_csv(recent, path)
+    return read_csv(spark, path, recent.schema)
+
+
 def base_datasets(predictions: DataFrame, views: DataFrame, envelopes: DataFrame) -> dict[str, DataFrame]:
     """Data sets the others are built from: the latest batches, their default cohort, the recent messages."""
     latest = predictions_log.latest_batches(predictions)

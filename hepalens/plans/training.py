@@ -54,6 +54,16 @@ def prepare_training_features(spark: SparkSession, tables_dir: str) -> DataFrame
     return spark.read.parquet(f"{out}/table")
 
 
+def preview_training_features(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
+    """The first rows of the feature table by record_id, to check a preparation run by eye."""
+    from hepalens.operators.preview import preview
+
+    table = f"{workspace.output_dir(spark, tables_dir, 'features')}/table"
+    if not workspace.path_exists(spark, f"{table}/_SUCCESS"):
+        prepare_training_features(spark, tables_dir)
+    return preview(spark.read.parquet(table), ["record_id", "Result"], n)
+
+
 def _evaluate(spark: SparkSession, tables_dir: str, chosen: list[M.Candidate]) -> tuple[list[dict], dict]:
     records = _records(spark, tables_dir)
     excluded = records.filter(F.col("Result").isNull() | ~F.col("Result").isin(1, 2)).count()

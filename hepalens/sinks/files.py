@@ -16,9 +16,12 @@ CSV_WRITE_OPTIONS = {
     "emptyValue": '""',
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
+# On reading, an unquoted empty field is null and a quoted one ("") the empty
+# string: the null marker is set to a character CSV text never holds, so only
+# truly absent fields map to it.
 CSV_READ_OPTIONS = {
     "escape": '"',
-    "nullValue": "",
+    "nullValue": "\u0000",
     "emptyValue": "",
     "mode": "FAILFAST",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",

@@ -59,7 +59,7 @@ def test_scoring_stream_matches_batch_across_a_restart(spark, small_model, scrat
     stored = scoring.read_delivered_table(spark, dest).select(*scoring.SCORED_MESSAGE_COLUMNS)
     assert rows_of(stored) == rows_of(expected)
     delivered = scoring.read_delivered_csv(spark, dest.csv_dir)
-    assert delivered.select(*scoring.SCORED_MESSAGE_COLUMNS).distinct().count() == expected.count()
+    assert rows_of(delivered.select(*scoring.SCORED_MESSAGE_COLUMNS)) == rows_of(expected)
     status = spark.read.parquet(dest.status_dir)
     assert {r.status for r in status.collect()} == {"Saved"}
     assert status.select("batch_id").distinct().count() == 3
