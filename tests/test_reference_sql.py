@@ -5,6 +5,7 @@ import pytest
 from conftest import duck, tables_dir
 from helpers import rows_of, rows_of_sql
 from hepalens.plans import analytics, messages, model_runs, records
+from hepalens.streaming import jobs as streaming_jobs
 
 PAIRS = [
     (analytics.box_summary, analytics.BOX_SUMMARY_SQL),
@@ -42,6 +43,8 @@ PAIRS = [
     (records.duplicate_training_records, records.DUPLICATE_TRAINING_RECORDS_SQL),
     (messages.dedupe_message_envelopes, messages.DEDUPE_MESSAGE_ENVELOPES_SQL),
     (messages.message_volume_by_partition, messages.MESSAGE_VOLUME_BY_PARTITION_SQL),
+    (streaming_jobs.idempotent_prediction_append, streaming_jobs.IDEMPOTENT_PREDICTION_APPEND_SQL),
+    (streaming_jobs.live_kpi_stream, streaming_jobs.LIVE_KPI_STREAM_SQL),
 ]
 
 
