@@ -22,7 +22,7 @@ def f32(x):
     return struct.unpack("f", struct.pack("f", x))[0]
 
 
-def parse_like_contract(text):
+def parse_by_rules(text):
     """Plain-Python statement of the parsing rules."""
     try:
         obj = json.loads(text)
@@ -61,7 +61,7 @@ def test_parse_messages_matches_python(spark, dataset):
     for r in envelopes(dataset):
         if is_empty(r["value"]):
             continue
-        fields = parse_like_contract(r["value"].decode("utf-8", errors="replace"))
+        fields = parse_by_rules(r["value"].decode("utf-8", errors="replace"))
         expected.append((r["topic"], r["partition"], r["offset"], r["timestamp"]) + fields)
     got = jobs.parse_messages(spark, tables_dir(dataset))
     assert rows_of(got) == sorted_rows(expected)
@@ -127,7 +127,7 @@ def test_rejects_match_python(spark, dataset):
             obj = None
         if not isinstance(obj, dict):
             expected[ident] = (site, "malformed")
-        elif parse_like_contract(text)[0] is None:
+        elif parse_by_rules(text)[0] is None:
             expected[ident] = (site, "missing Age")
     got = {(r.topic, r.partition, r.offset): (r.site, r.reason) for r in jobs.message_rejects(spark, tables_dir(dataset)).collect()}
     assert got == expected
@@ -170,4 +170,4 @@ def test_replay_is_one_row_per_distinct_nonempty_message(spark, dataset):
     sample = {(r.topic, r.partition, r.offset): (r.site,) + tuple(r[f.name] for f in RECORD_SCHEMA.fields) for r in got.collect()}
     for ident, r in distinct.items():
         site = None if r["key"] is None else r["key"].decode("utf-8", errors="replace")
-        assert sample[ident] == (site,) + parse_like_contract(r["value"].decode("utf-8", errors="replace"))
+        assert sample[ident] == (site,) + parse_by_rules(r["value"].decode("utf-8", errors="replace"))
