@@ -42,14 +42,24 @@ def is_empty_payload(value: str | Column = "value") -> Column:
     )
 
 
+def _parse_schema(schema: T.StructType) -> T.StructType:
+    """Text fields are parsed as VARIANT so their JSON type can be checked."""
+    return T.StructType(
+        [
+            T.StructField(f.name, T.VariantType() if isinstance(f.dataType, T.StringType) else f.dataType)
+            for f in schema.fields
+        ]
+    )
+
+
 def parse_record(text: str | Column, schema: T.StructType = spec.RECORD_SCHEMA) -> Column:
-    """JSON object → record struct.
+    """JSON object → record struct (text fields still as VARIANT; see ``record_columns``).
 
     Names match case-sensitively, extra keys are ignored, and a value of the
     wrong JSON type nulls only its own field.  Text that is not a JSON object
     gives a struct of nulls (or null, which flattens the same way).
     """
-    return F.from_json(_col(text), schema)
+    return F.from_json(_col(text), _parse_schema(schema))
 
 
 def is_json_object(text: str | Column) -> Column:
@@ -58,8 +68,18 @@ def is_json_object(text: str | Column) -> Column:
 
 
 def record_columns(struct_col: str, schema: T.StructType = spec.RECORD_SCHEMA) -> list[Column]:
-    """Top-level columns from a parsed record struct, in schema order."""
-    return [F.col(f"{struct_col}.{f.name}").alias(f.name) for f in schema.fields]
+    """Top-level typed columns from a parsed record struct, in schema order.
+
+    A text field holds its value only when the JSON value was a string; a
+    number, boolean, object or array there gives null.
+    """
+    out = []
+    for f in schema.fields:
+        c = F.col(f"{struct_col}.{f.name}")
+        if isinstance(f.dataType, T.StringType):
+            c = F.when(F.schema_of_variant(c) == F.lit("STRING"), c.cast("string"))
+        out.append(c.alias(f.name))
+    return out
 
 
 def decoded_key(key: str | Column = "key") -> Column:

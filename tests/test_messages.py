@@ -171,3 +171,12 @@ def test_replay_is_one_row_per_distinct_nonempty_message(spark, dataset):
     for ident, r in distinct.items():
         site = None if r["key"] is None else r["key"].decode("utf-8", errors="replace")
         assert sample[ident] == (site,) + parse_by_rules(r["value"].decode("utf-8", errors="replace"))
+
+
+def test_gender_must_be_a_json_string(spark):
+    # Made-up payloads with a gender of each JSON type.
+    payloads = [b'{"Age":50,"Gender":"Male"}', b'{"Age":50,"Gender":5}', b'{"Age":50,"Gender":{"a":1}}',
+                b'{"Age":50,"Gender":null}', b'{"Age":50,"Gender":true}', b'{"Age":50,"Gender":" F\\u00e9mme"}']
+    df = spark.createDataFrame([(None, p, "t", 0, i, None) for i, p in enumerate(payloads)], ENVELOPE_SCHEMA)
+    got = {r.offset: r.Gender for r in ops.parse_envelopes(df).collect()}
+    assert got == {0: "Male", 1: None, 2: None, 3: None, 4: None, 5: " Fémme"}
