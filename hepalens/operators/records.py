@@ -60,14 +60,6 @@ def fill_missing(records: DataFrame, fill_values: DataFrame, columns: list[str]
     return out
 
 
-def with_gender_flag(records: DataFrame, out_col: str = "gender_flag") -> DataFrame:
-    return records.withColumn(out_col, L.gender_flag("Gender"))
-
-
-def with_remapped_label(records: DataFrame, out_col: str = "label") -> DataFrame:
-    return records.withColumn(out_col, L.remap_result("Result"))
-
-
 def incomplete_reason(inputs: list[str] = spec.FEATURE_SLOTS) -> Column:
     """'missing <column>' for the first feature input that is null or NaN, else null."""
     reason = None

@@ -11,8 +11,8 @@ from pyspark.sql import types as T
 
 from hepalens import spec, workspace
 from hepalens.operators import cohorts, distributions, messages, predictions_log
-from hepalens.operators.messages import recent_messages
-from hepalens.functions.payloads import parse_record, record_columns
+from hepalens.functions.payloads import parse_record, payload_text, record_columns
+from hepalens.operators.messages import recent_envelopes, recent_messages, with_positions
 from hepalens.sinks.files import export_csv, read_csv, write_table
 from hepalens.sources.tables import read_table
 
@@ -32,9 +32,9 @@ def default_cohort(predictions: DataFrame, views: DataFrame, view_id: int = spec
 
 
 def parsed_recent(envelopes: DataFrame, n: int = spec.RECENT_MESSAGES) -> DataFrame:
-    """The last ``n`` raw messages with their payload parsed into record fields."""
-    recent = recent_messages(envelopes, n)
-    return recent.withColumn("_r", parse_record(F.col("payload"))).select(
+    """The last ``n`` raw messages with their value decoded and parsed as every message is."""
+    recent = with_positions(recent_envelopes(envelopes, n), keep_value=True)
+    return recent.withColumn("_r", parse_record(payload_text("value"))).select(
         "position", "topic", "partition", "offset", "timestamp", *record_columns("_r")
     )
 
