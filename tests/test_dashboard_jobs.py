@@ -73,3 +73,11 @@ def test_preview_is_the_first_feature_rows(spark):
     assert len(rows) == 20 and ids == sorted(ids)
     smallest = spark.read.parquet(f"{folder}/lab_results.parquet").filter("Age IS NOT NULL").agg(F.min("record_id")).first()[0]
     assert ids[0] == smallest
+
+
+def test_command_line_runner_writes_a_job_result(spark, scratch_dir):
+    from hepalens.__main__ import main
+
+    main(["hepalens.plans.analytics:cohort_kpis", tables_dir("sf0.001"), f"{scratch_dir}/kpis"])
+    written = spark.read.parquet(f"{scratch_dir}/kpis")
+    assert rows_of(written) == rows_of(analytics.cohort_kpis(spark, tables_dir("sf0.001")))
