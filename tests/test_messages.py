@@ -180,3 +180,14 @@ def test_gender_must_be_a_json_string(spark):
     df = spark.createDataFrame([(None, p, "t", 0, i, None) for i, p in enumerate(payloads)], ENVELOPE_SCHEMA)
     got = {r.offset: r.Gender for r in ops.parse_envelopes(df).collect()}
     assert got == {0: "Male", 1: None, 2: None, 3: None, 4: None, 5: " Fémme"}
+
+
+@pytest.mark.parametrize("chunk", [1, 7, 64])
+def test_lateness_across_offset_chunks_matches_sql(spark, chunk):
+    from conftest import duck
+    from helpers import rows_of_sql
+    from hepalens.sources.tables import read_table
+
+    folder = tables_dir("odd")
+    got = ops.volume_by_partition(read_table(spark, folder, "lab_messages"), chunk_offsets=chunk)
+    assert rows_of(got) == rows_of_sql(duck(folder), jobs.MESSAGE_VOLUME_BY_PARTITION_SQL)
