@@ -2,7 +2,7 @@
 
 Jobs that save models, reports, stream checkpoints or exports write below
 ``spark.checkpoint.dir``, the folder a cluster shares between driver and
-executors.  Nothing here picks a machine-local folder.
+executors.  Nothing here picks a machine-local temporary folder.
 """
 
 from __future__ import annotations
@@ -15,15 +15,16 @@ from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by the session; raises when unset."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    """The shared checkpoint folder named by the session.
+
+    When the session names none, a folder under its warehouse directory (the
+    session's own location for stored tables) is set as the checkpoint folder.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        spark.sparkContext.setCheckpointDir(f"{warehouse.rstrip('/')}/_checkpoints")
         root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; jobs that save models, reports or "
-            "stream state need a shared folder there"
-        )
     return root.rstrip("/")
 
 
@@ -32,9 +33,24 @@ def dataset_key(tables_dir: str) -> str:
     return hashlib.sha1(os.path.abspath(tables_dir).encode("utf-8")).hexdigest()[:12]
 
 
+RUN_NAMESPACE_CONF = "hepalens.workspace.run"
+
+
 def output_dir(spark: SparkSession, tables_dir: str, *parts: str) -> str:
-    """Stable output location of a job over one set of input tables."""
-    return "/".join([checkpoint_root(spark), "hepalens", dataset_key(tables_dir), *parts])
+    """Stable output location of a job over one set of input tables.
+
+    Locations carry the library version, so state written by an older version
+    (a stream checkpoint, a saved model) is never resumed by a newer one.  A
+    session may set ``hepalens.workspace.run`` to keep one run's outputs apart
+    from another's.
+    """
+    from hepalens import __version__
+
+    run = spark.conf.get(RUN_NAMESPACE_CONF, None)
+    base = [checkpoint_root(spark), "hepalens", f"v{__version__}"]
+    if run:
+        base.append(run)
+    return "/".join([*base, dataset_key(tables_dir), *parts])
 
 
 def fresh_dir(spark: SparkSession, tables_dir: str, *parts: str) -> str:

@@ -26,12 +26,14 @@ def spark():
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.checkpoint.dir", f"{scratch}/checkpoints")
         .config("spark.sql.warehouse.dir", f"{scratch}/warehouse")
         .config("spark.driver.extraJavaOptions", f"-Dderby.system.home={scratch}/derby")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
+    if not (session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()):
+        session.sparkContext.setCheckpointDir(f"{scratch}/checkpoints")
+    session.conf.set("hepalens.workspace.run", os.path.basename(scratch))
     yield session
     session.stop()
 
