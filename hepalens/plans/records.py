@@ -87,8 +87,8 @@ def publish_records_as_messages(spark: SparkSession, tables_dir: str) -> DataFra
 # Reference SQL (DuckDB dialect) stating what each job returns, over tables
 # registered under their own names.  Tests compare the jobs with them.
 
-_LAB = ["Total_Bilirubin", "Direct_Bilirubin", "Alkphos", "Sgpt", "Sgot", "Total_Proteins", "Albumin", "A_G_Ratio"]
-_INT_LAB = {"Alkphos", "Sgpt", "Sgot"}
+_LAB = spec.LAB_COLUMNS
+_INT_LAB = set(spec.INT_LAB_COLUMNS)
 
 
 def _present_sql(c: str) -> str:
@@ -141,7 +141,7 @@ FROM ({_filled_sql()})
 WHERE Age IS NULL OR {" OR ".join(f"{c} IS NULL OR isnan(CAST({c} AS DOUBLE))" for c in _LAB)}
 """
 
-_SLOTS = ["Age", "Gender_numeric"] + _LAB
+_SLOTS = spec.FEATURE_SLOTS
 
 FEATURE_MOMENTS_SQL = "\nUNION ALL\n".join(
     f"SELECT {i} AS slot, '{c}' AS feature, avg(CAST({c} AS DOUBLE)) AS mean, "
