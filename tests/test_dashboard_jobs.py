@@ -81,3 +81,17 @@ def test_command_line_runner_writes_a_job_result(spark, scratch_dir):
     main(["hepalens.plans.analytics:cohort_kpis", tables_dir("sf0.001"), f"{scratch_dir}/kpis"])
     written = spark.read.parquet(f"{scratch_dir}/kpis")
     assert rows_of(written) == rows_of(analytics.cohort_kpis(spark, tables_dir("sf0.001")))
+
+
+@pytest.mark.parametrize("dataset", DATASETS)
+def test_approximate_quartiles_meet_the_rank_bound(spark, dataset):
+    folder = tables_dir(dataset)
+    log = spark.read.parquet(f"{folder}/predictions.parquet")
+    for r in analytics.box_summary_approx(spark, folder).collect():
+        values = sorted(x[0] for x in log.select(F.col(r.indicator).cast("double")).dropna().collect())
+        n = len(values)
+        assert r.n_values == n
+        for p, q in [(0.25, r.q1), (0.5, r.median), (0.75, r.q3)]:
+            ranks = [i + 1 for i, v in enumerate(values) if v == q]
+            assert ranks and min(abs(k - p * n) for k in ranks) <= 0.01 * n
+        assert r.q1 <= r.median <= r.q3

@@ -191,3 +191,12 @@ def test_lateness_across_offset_chunks_matches_sql(spark, chunk):
     folder = tables_dir("odd")
     got = ops.volume_by_partition(read_table(spark, folder, "lab_messages"), chunk_offsets=chunk)
     assert rows_of(got) == rows_of_sql(duck(folder), jobs.MESSAGE_VOLUME_BY_PARTITION_SQL)
+
+
+@pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
+def test_lenient_payloads_match_python(spark, dataset):
+    expected = [
+        (r["topic"], r["partition"], r["offset"], None if r["value"] is None else r["value"].decode("utf-8", errors="ignore"))
+        for r in envelopes(dataset)
+    ]
+    assert rows_of(jobs.decode_payloads_lenient(spark, tables_dir(dataset))) == sorted_rows(expected)
