@@ -7,6 +7,8 @@ refitting it.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -69,16 +71,22 @@ def _evaluate(spark: SparkSession, tables_dir: str, chosen: list[M.Candidate]) -
     records = _records(spark, tables_dir)
     excluded = records.filter(F.col("Result").isNull() | ~F.col("Result").isin(1, 2)).count()
     train, test = M.persisted_splits(records)
-    rows, fitted = [], {}
+
+    def fit_and_score(cand: M.Candidate) -> tuple[dict, object]:
+        model = M.fit_candidate(train, cand.estimator)
+        acc = M.split_accuracies(model, train, test)
+        return {"position": cand.position, "model": cand.name, "excluded_labels": excluded, **acc}, model
+
     try:
-        for cand in chosen:
-            model = M.fit_candidate(train, cand.estimator)
-            acc = M.split_accuracies(model, train, test)
-            rows.append({"position": cand.position, "model": cand.name, "excluded_labels": excluded, **acc})
-            fitted[cand.name] = model
+        # Candidates are independent; fitting them side by side keeps every
+        # core busy while the lighter models finish early.
+        with ThreadPoolExecutor(max_workers=len(chosen)) as pool:
+            results = list(pool.map(fit_and_score, chosen))
     finally:
         train.unpersist()
         test.unpersist()
+    rows = [r for r, _ in results]
+    fitted = {r["model"]: m for r, m in results}
     return rows, fitted
 
 
