@@ -2,11 +2,10 @@
 
 AUC = sum over distinct scores s of pos(s) * (neg(< s) + neg(s) / 2) / (P * N),
 which counts a tied positive/negative pair as one half.  Rows are first
-reduced to one row per distinct score, checkpointed to the session's
-checkpoint folder.  The running count of negatives below
-each score is split in two: score ranges (equal-width buckets between the
-minimum and maximum) are prefixed over a table with one row per bucket, and
-scores are ordered only inside their own bucket.
+reduced to one row per distinct score.  The running count of negatives below
+each score is split in two: range-partitioned score buckets are prefixed over
+a table with one row per bucket (its size is the bucket count, so it is
+broadcast), and scores are ordered only inside their own bucket.
 """
 
 from __future__ import annotations
@@ -15,45 +14,30 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def rank_sum_auc(
-    scored: DataFrame,
-    score_col: str = "score",
-    label_col: str = "label",
-    buckets: int = 1024,
-    score_range: tuple[float, float] | None = None,
-) -> DataFrame:
-    """One row: n_positive, n_negative and auc (null when either class is absent).
-
-    ``score_range`` bounds the scores (``(0, 1)`` for probabilities); without
-    it the bounds are computed from the data, which evaluates ``scored`` once
-    more.
-    """
+def rank_sum_auc(scored: DataFrame, score_col: str = "score", label_col: str = "label", buckets: int = 256) -> DataFrame:
+    """One row: n_positive, n_negative and auc (null when either class is absent)."""
     rows = scored.filter(F.col(label_col).isin(0, 1))
     # Null scores are dropped after the aggregate, so an expensive score
-    # expression is evaluated once per row.  The per-score table is small and
-    # read twice below; a reliable checkpoint computes it once.
+    # expression is evaluated once per row.
     per_score = (
         rows.groupBy(F.col(score_col).alias("_s"))
         .agg(F.count_if(F.col(label_col) == 1).alias("_pos"), F.count_if(F.col(label_col) == 0).alias("_neg"))
         .filter(F.col("_s").isNotNull())
-        .checkpoint(eager=True)
     )
-    if score_range is None:
-        bounds = per_score.agg(F.min("_s").alias("lo"), F.max("_s").alias("hi"))
-        lo = bounds.select("lo").scalar()
-        hi = bounds.select("hi").scalar()
-    else:
-        lo, hi = F.lit(float(score_range[0])), F.lit(float(score_range[1]))
-    width = F.when(hi > lo, (hi - lo) / F.lit(float(buckets))).otherwise(F.lit(1.0))
-    bucketed = per_score.withColumn(
-        "_b", F.least(F.floor((F.col("_s") - lo) / width), F.lit(buckets - 1)).cast("int")
+    # Range partitioning puts about the same number of distinct scores in each
+    # bucket, in score order; the bucketed table is small and read twice, so a
+    # reliable checkpoint fixes it once.
+    bucketed = (
+        per_score.repartitionByRange(buckets, "_s")
+        .withColumn("_b", F.spark_partition_id())
+        .checkpoint(eager=True)
     )
     bucket_neg = bucketed.groupBy("_b").agg(F.sum("_neg").alias("_bneg"))
     earlier = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     bucket_start = bucket_neg.select("_b", F.coalesce(F.sum("_bneg").over(earlier), F.lit(0)).alias("_before"))
     inside = Window.partitionBy("_b").orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
     within = bucketed.withColumn("_below_in", F.coalesce(F.sum("_neg").over(inside), F.lit(0)))
-    joined = within.join(bucket_start, on="_b", how="inner")
+    joined = within.join(F.broadcast(bucket_start), on="_b", how="inner")
     below = F.col("_before") + F.col("_below_in")
     totals = joined.agg(
         F.sum("_pos").cast("bigint").alias("n_positive"),
