@@ -14,19 +14,30 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def rank_sum_auc(scored: DataFrame, score_col: str = "score", label_col: str = "label", buckets: int = 256) -> DataFrame:
-    """One row: n_positive, n_negative and auc (null when either class is absent)."""
+def rank_sum_auc(
+    scored: DataFrame, score_col: str = "score", label_col: str = "label", buckets: int | None = None
+) -> DataFrame:
+    """One row: n_positive, n_negative and auc (null when either class is absent).
+
+    ``buckets`` defaults to twice the session's parallelism: enough to keep
+    every core busy, few enough that the per-bucket table stays tiny.
+    """
+    if buckets is None:
+        buckets = 2 * scored.sparkSession.sparkContext.defaultParallelism
     rows = scored.filter(F.col(label_col).isin(0, 1))
     # Null scores are dropped after the aggregate, so an expensive score
-    # expression is evaluated once per row.
+    # expression is evaluated once per row; the per-score table is small and
+    # is read again by the range partitioner's sampling, so a reliable
+    # checkpoint computes it once.
     per_score = (
         rows.groupBy(F.col(score_col).alias("_s"))
         .agg(F.count_if(F.col(label_col) == 1).alias("_pos"), F.count_if(F.col(label_col) == 0).alias("_neg"))
         .filter(F.col("_s").isNotNull())
+        .checkpoint(eager=True)
     )
     # Range partitioning puts about the same number of distinct scores in each
-    # bucket, in score order; the bucketed table is small and read twice, so a
-    # reliable checkpoint fixes it once.
+    # bucket, in score order; the bucketed table is read twice, so it is fixed
+    # by a checkpoint as well.
     bucketed = (
         per_score.repartitionByRange(buckets, "_s")
         .withColumn("_b", F.spark_partition_id())
