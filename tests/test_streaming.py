@@ -120,3 +120,13 @@ def test_recent_buffer_matches_batch(spark, scratch_dir):
     run_until_caught_up(query)
     expected = messages.recent_messages(read_envelopes(spark, landing))
     assert rows_of(recent.current_snapshot(spark, f"{scratch_dir}/snap")) == rows_of(expected)
+
+
+def test_append_new_rows_skips_stored_keys(spark, scratch_dir):
+    url = jdbc.derby_url(f"{scratch_dir}/db")
+    first = spark.createDataFrame([("t", 0, i, f"v{i}") for i in range(5)], "topic string, partition int, offset long, v string")
+    assert jdbc.append_new_rows(spark, first, url, "keyed", ["topic", "partition"], "offset") == 5
+    overlap = spark.createDataFrame([("t", 0, i, f"w{i}") for i in range(3, 8)], first.schema)
+    assert jdbc.append_new_rows(spark, overlap, url, "keyed", ["topic", "partition"], "offset") == 3
+    stored = {r.offset: r.v for r in jdbc.read_table(spark, url, "keyed").collect()}
+    assert stored == {0: "v0", 1: "v1", 2: "v2", 3: "v3", 4: "v4", 5: "w5", 6: "w6", 7: "w7"}
