@@ -69,7 +69,8 @@ def recent_envelopes(envelopes: DataFrame, n: int = spec.RECENT_MESSAGES) -> Dat
         "topic", "partition", "offset", "timestamp", "value"
     )
     newest_first = [F.desc("timestamp"), F.desc("partition"), F.desc("offset"), F.desc("topic")]
-    k = n
+    # Twice the wanted count leaves room for a few copies, so one round is the norm.
+    k = 2 * n
     while True:
         top = candidates.orderBy(*newest_first).limit(k)
         stats = top.agg(
