@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from hepalens.functions import labels as L
 from hepalens.operators.cohorts import with_deltas
 from hepalens.sinks.files import replace_partitions
-from hepalens.workspace import path_exists
+from hepalens.workspace import newest_version
 from hepalens.streaming.triggers import trigger_options
 
 VERSION_COL = "version"
@@ -32,15 +32,12 @@ def running_counts(log_stream: DataFrame) -> DataFrame:
     )
 
 
-def previous_version(spark: SparkSession, history_dir: str, before: int) -> DataFrame | None:
-    """The newest stored version below ``before``, or None."""
-    if not path_exists(spark, history_dir):
-        return None
-    stored = spark.read.parquet(history_dir)
-    newest = stored.filter(F.col(VERSION_COL) < before).agg(F.max(VERSION_COL)).first()[0]
+def previous_version(spark: SparkSession, history_dir: str, before: int | None) -> DataFrame | None:
+    """The newest stored version below ``before`` (any version for None), or None."""
+    newest = newest_version(spark, history_dir, VERSION_COL, before)
     if newest is None:
         return None
-    return stored.filter(F.col(VERSION_COL) == newest).drop(VERSION_COL)
+    return spark.read.parquet(f"{history_dir}/{VERSION_COL}={newest}")
 
 
 def merge_counts(previous: DataFrame | None, updated: DataFrame) -> DataFrame:
@@ -76,7 +73,7 @@ def start_live_kpis(
 
 def current_kpis(spark: SparkSession, history_dir: str) -> DataFrame:
     """The newest version of the KPI history."""
-    latest = previous_version(spark, history_dir, before=2**62)
+    latest = previous_version(spark, history_dir, before=None)
     if latest is None:
         raise RuntimeError(f"no KPI history stored in {history_dir}")
     return latest

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from hepalens import spec
 from hepalens.operators.messages import recent_envelopes, with_positions
 from hepalens.sinks.files import replace_partitions
-from hepalens.workspace import path_exists
+from hepalens.workspace import newest_version
 from hepalens.streaming.triggers import trigger_options
 
 SNAPSHOT_COL = "snapshot"
@@ -23,13 +23,11 @@ _ENVELOPE = ["topic", "partition", "offset", "timestamp", "value"]
 
 
 def previous_snapshot(spark: SparkSession, snapshot_dir: str, before: int) -> DataFrame | None:
-    if not path_exists(spark, snapshot_dir):
-        return None
-    stored = spark.read.parquet(snapshot_dir)
-    newest = stored.filter(F.col(SNAPSHOT_COL) < before).agg(F.max(SNAPSHOT_COL)).first()[0]
+    """The newest stored snapshot below micro-batch ``before``, or None."""
+    newest = newest_version(spark, snapshot_dir, SNAPSHOT_COL, before)
     if newest is None:
         return None
-    return stored.filter(F.col(SNAPSHOT_COL) == newest).select(*_ENVELOPE)
+    return spark.read.parquet(f"{snapshot_dir}/{SNAPSHOT_COL}={newest}").select(*_ENVELOPE)
 
 
 def start_recent_buffer(
@@ -61,10 +59,9 @@ def start_recent_buffer(
 
 def current_snapshot(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """The newest snapshot: position, identity, timestamp and payload text."""
-    if not path_exists(spark, snapshot_dir):
+    newest = newest_version(spark, snapshot_dir, SNAPSHOT_COL)
+    if newest is None:
         raise RuntimeError(f"no snapshot stored in {snapshot_dir}")
-    stored = spark.read.parquet(snapshot_dir)
-    newest = stored.agg(F.max(SNAPSHOT_COL)).scalar()
-    return stored.filter(F.col(SNAPSHOT_COL) == newest).select(
+    return spark.read.parquet(f"{snapshot_dir}/{SNAPSHOT_COL}={newest}").select(
         F.col("position").cast("int"), "topic", "partition", "offset", "timestamp", "payload"
     )
