@@ -130,3 +130,12 @@ def test_append_new_rows_skips_stored_keys(spark, scratch_dir):
     assert jdbc.append_new_rows(spark, overlap, url, "keyed", ["topic", "partition"], "offset") == 3
     stored = {r.offset: r.v for r in jdbc.read_table(spark, url, "keyed").collect()}
     assert stored == {0: "v0", 1: "v1", 2: "v2", 3: "v3", 4: "v4", 5: "w5", 6: "w6", 7: "w7"}
+
+
+def test_partitioned_jdbc_read_returns_every_row(spark, scratch_dir):
+    url = jdbc.derby_url(f"{scratch_dir}/db")
+    rows = spark.createDataFrame([(i, f"v{i}") for i in range(100)], "id long, v string")
+    jdbc.append_rows(rows, url, "wide")
+    back = jdbc.read_table(spark, url, "wide", partition_column="id", bounds=(0, 100), num_partitions=4)
+    assert back.rdd.getNumPartitions() == 4
+    assert sorted(r.id for r in back.collect()) == list(range(100))
