@@ -139,3 +139,23 @@ def test_partitioned_jdbc_read_returns_every_row(spark, scratch_dir):
     back = jdbc.read_table(spark, url, "wide", partition_column="id", bounds=(0, 100), num_partitions=4)
     assert back.rdd.getNumPartitions() == 4
     assert sorted(r.id for r in back.collect()) == list(range(100))
+
+
+def test_single_sink_streams_match_batch(spark, small_model, scratch_dir):
+    from hepalens.streaming import sinks
+
+    source = f"{tables_dir('odd')}/lab_messages.parquet"
+    landing = f"{scratch_dir}/landing"
+    land(source, landing, 3)
+    scored = scoring.score_envelopes(read_envelope_stream(spark, landing, max_files_per_trigger=1), small_model)
+    run_until_caught_up(sinks.stream_to_csv(scored, f"{scratch_dir}/csv", f"{scratch_dir}/ck1", trigger_interval=None))
+    url = jdbc.derby_url(f"{scratch_dir}/db")
+    run_until_caught_up(
+        sinks.stream_to_jdbc(scored, url, "scored", f"{scratch_dir}/ck2", ["topic", "partition"], "offset", trigger_interval=None)
+    )
+    expected = scoring.score_envelopes(read_envelopes(spark, landing), small_model)
+    from hepalens.sinks.files import read_csv
+
+    assert rows_of(jdbc.read_table(spark, url, "scored").select(*scoring.SCORED_MESSAGE_COLUMNS)) == rows_of(expected)
+    in_files = read_csv(spark, f"{scratch_dir}/csv", scoring.SCORED_MESSAGE_SCHEMA, header=False)
+    assert in_files.select(*scoring.SCORED_MESSAGE_COLUMNS).distinct().count() == expected.count()
