@@ -44,7 +44,11 @@ def export_csv(df: DataFrame, path: str, header: bool = True) -> str:
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType, header: bool = True) -> DataFrame:
-    """Read CSV written by these sinks back with the given schema."""
+    """Read CSV written by these sinks back with the given schema; a missing folder reads as no rows."""
+    from hepalens.workspace import path_exists
+
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
     return spark.read.schema(schema).options(header=str(header).lower(), **CSV_READ_OPTIONS).csv(path)
 
 
