@@ -168,3 +168,13 @@ def test_latest_batch_per_job(spark):
     log = spark.createDataFrame(rows, "job_id long, batch_id long, x int")
     assert sorted(r.x for r in predictions_log.latest_batches(log).collect()) == [1, 2, 3]
     assert log.filter(F.col("x") < 0).count() == 0
+
+
+def test_checked_join_with_a_range_condition_agrees_on_both_paths(spark):
+    large = spark.createDataFrame([(i % 3, i % 90) for i in range(300)], "g int, age int")
+    small = spark.createDataFrame([(0, 10, 20), (1, 30, 30), (2, 50, 40)], "gg int, lo int, hi int")
+    cond = (large["age"] >= small["lo"]) & (large["age"] <= small["hi"])
+    for how in ["inner", "left"]:
+        broadcast = join_small(large, small, [("g", "gg")], how=how, condition=cond)
+        salted = join_small(large, small, [("g", "gg")], how=how, condition=cond, max_broadcast_rows=0, salt_buckets=5)
+        assert sorted(map(tuple, broadcast.collect()), key=str) == sorted(map(tuple, salted.collect()), key=str)
