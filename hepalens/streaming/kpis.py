@@ -2,12 +2,12 @@
 
 The streaming query counts rows and sick rows per (job_id, batch_id) with
 Spark's state store, so partial counts of a batch that arrives in pieces are
-combined exactly and survive restarts.  In ``update`` mode each micro-batch
-hands over the full current counts of the keys it touched; they are merged
-into the previous version of the KPI history, deltas are recomputed, and the
-result is written as a new version named by the micro-batch id.  A replayed
-micro-batch reads the same previous version and writes the same version
-again, so it yields the same rows, never a second copy.
+combined exactly and survive restarts.  In ``complete`` mode every
+micro-batch hands over the whole count table; deltas are computed on it and
+the result overwrites one of two slots, chosen by the micro-batch id.  The
+other slot keeps the previous complete version, so readers always find one
+whole table, storage stays at two copies however long the stream runs, and
+a replayed micro-batch rewrites its slot with the same rows.
 """
 
 from __future__ import annotations
@@ -18,13 +18,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hepalens.functions import labels as L
 from hepalens.operators.cohorts import with_deltas
-from hepalens.sinks.files import replace_partitions
-from hepalens.workspace import newest_version
+from hepalens.streaming.slots import newest_slot, write_slot
 from hepalens.streaming.triggers import trigger_options
 
-VERSION_COL = "version"
-
-
 def running_counts(log_stream: DataFrame) -> DataFrame:
     """Streaming aggregate: rows and sick rows per (job_id, batch_id)."""
     return log_stream.groupBy("job_id", "batch_id").agg(
@@ -32,38 +28,21 @@ def running_counts(log_stream: DataFrame) -> DataFrame:
     )
 
 
-def previous_version(spark: SparkSession, history_dir: str, before: int | None) -> DataFrame | None:
-    """The newest stored version below ``before`` (any version for None), or None."""
-    newest = newest_version(spark, history_dir, VERSION_COL, before)
-    if newest is None:
-        return None
-    return spark.read.parquet(f"{history_dir}/{VERSION_COL}={newest}")
-
-
-def merge_counts(previous: DataFrame | None, updated: DataFrame) -> DataFrame:
-    """Counts of ``updated`` replace those of the same (job_id, batch_id) in ``previous``."""
-    fresh = updated.select("job_id", "batch_id", "total_cases", "positive_cases")
-    if previous is None:
-        return fresh
-    kept = previous.select("job_id", "batch_id", "total_cases", "positive_cases").join(
-        fresh.select("job_id", "batch_id"), on=["job_id", "batch_id"], how="left_anti"
-    )
-    return kept.unionByName(fresh)
-
-
 def start_live_kpis(
-    spark: SparkSession, log_stream: DataFrame, history_dir: str, checkpoint_dir: str, trigger_interval: str | None = "10 seconds"
+    spark: SparkSession,
+    log_stream: DataFrame,
+    history_dir: str,
+    checkpoint_dir: str,
+    trigger_interval: str | None = "10 seconds",
 ) -> StreamingQuery:
-    """Start the KPI query; every micro-batch writes one full version of the KPI history."""
+    """Start the KPI query; every micro-batch stores the whole KPI history with deltas in its slot."""
 
-    def process(updated: DataFrame, batch_id: int) -> None:
-        merged = merge_counts(previous_version(spark, history_dir, batch_id), updated)
-        version = with_deltas(merged).withColumn(VERSION_COL, F.lit(batch_id).cast("long"))
-        replace_partitions(version, history_dir, [VERSION_COL])
+    def process(counts: DataFrame, batch_id: int) -> None:
+        write_slot(with_deltas(counts), history_dir, batch_id)
 
     return (
         running_counts(log_stream)
-        .writeStream.outputMode("update")
+        .writeStream.outputMode("complete")
         .foreachBatch(process)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(**trigger_options(trigger_interval))
@@ -72,8 +51,8 @@ def start_live_kpis(
 
 
 def current_kpis(spark: SparkSession, history_dir: str) -> DataFrame:
-    """The newest version of the KPI history."""
-    latest = previous_version(spark, history_dir, before=None)
-    if latest is None:
+    """The newest complete KPI history (the slot written by the highest micro-batch)."""
+    history = newest_slot(spark, history_dir)
+    if history is None:
         raise RuntimeError(f"no KPI history stored in {history_dir}")
-    return latest
+    return history

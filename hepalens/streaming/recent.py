@@ -1,9 +1,10 @@
 """The latest raw messages, kept current across micro-batches.
 
-Each micro-batch combines the previous snapshot (the newest one stored under
-a lower micro-batch id) with its own non-empty messages and keeps the last N
-by (timestamp, partition, offset).  The snapshot is stored under the
-micro-batch id, so a replayed micro-batch rebuilds the same snapshot.
+Each micro-batch combines the previous snapshot (the newest one written by a
+lower micro-batch) with its own non-empty messages and keeps the last N by
+(timestamp, partition, offset).  Snapshots alternate between two slots, so a
+replayed micro-batch reads the same previous snapshot and rebuilds the same
+one, and storage stays at two snapshots.
 """
 
 from __future__ import annotations
@@ -14,20 +15,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hepalens import spec
 from hepalens.operators.messages import recent_envelopes, with_positions
-from hepalens.sinks.files import replace_partitions
-from hepalens.workspace import newest_version
+from hepalens.streaming.slots import newest_slot, write_slot
 from hepalens.streaming.triggers import trigger_options
 
-SNAPSHOT_COL = "snapshot"
 _ENVELOPE = ["topic", "partition", "offset", "timestamp", "value"]
 
 
 def previous_snapshot(spark: SparkSession, snapshot_dir: str, before: int) -> DataFrame | None:
-    """The newest stored snapshot below micro-batch ``before``, or None."""
-    newest = newest_version(spark, snapshot_dir, SNAPSHOT_COL, before)
-    if newest is None:
-        return None
-    return spark.read.parquet(f"{snapshot_dir}/{SNAPSHOT_COL}={newest}").select(*_ENVELOPE)
+    """The newest stored snapshot written below micro-batch ``before``, or None."""
+    snapshot = newest_slot(spark, snapshot_dir, before)
+    return None if snapshot is None else snapshot.select(*_ENVELOPE)
 
 
 def start_recent_buffer(
@@ -46,8 +43,7 @@ def start_recent_buffer(
         if previous is not None:
             candidates = previous.unionByName(candidates)
         kept = recent_envelopes(candidates, n)
-        snapshot = with_positions(kept, keep_value=True).withColumn(SNAPSHOT_COL, F.lit(batch_id).cast("long"))
-        replace_partitions(snapshot, snapshot_dir, [SNAPSHOT_COL])
+        write_slot(with_positions(kept, keep_value=True), snapshot_dir, batch_id)
 
     return (
         envelope_stream.writeStream.foreachBatch(process)
@@ -59,9 +55,7 @@ def start_recent_buffer(
 
 def current_snapshot(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """The newest snapshot: position, identity, timestamp and payload text."""
-    newest = newest_version(spark, snapshot_dir, SNAPSHOT_COL)
-    if newest is None:
+    snapshot = newest_slot(spark, snapshot_dir)
+    if snapshot is None:
         raise RuntimeError(f"no snapshot stored in {snapshot_dir}")
-    return spark.read.parquet(f"{snapshot_dir}/{SNAPSHOT_COL}={newest}").select(
-        F.col("position").cast("int"), "topic", "partition", "offset", "timestamp", "payload"
-    )
+    return snapshot.select(F.col("position").cast("int"), "topic", "partition", "offset", "timestamp", "payload")

@@ -78,27 +78,3 @@ def modification_time(spark: SparkSession, path: str) -> int:
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return int(fs.getFileStatus(hpath).getModificationTime())
 
-
-def newest_version(spark: SparkSession, root: str, column: str, before: int | None = None) -> int | None:
-    """Largest ``<column>=<n>`` sub-folder of ``root`` with n below ``before``, by one directory listing.
-
-    Versioned outputs gain one folder per micro-batch; listing only the
-    folder names keeps finding the newest one cheap however many exist.
-    """
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(root)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return None
-    prefix = f"{column}="
-    best = None
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(prefix):
-            try:
-                n = int(name[len(prefix) :])
-            except ValueError:
-                continue
-            if (before is None or n < before) and (best is None or n > best):
-                best = n
-    return best
