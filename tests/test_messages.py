@@ -102,6 +102,7 @@ def test_edge_payloads(spark):
 
 
 def test_lenient_decoding_drops_invalid_bytes(spark):
+    # Made-up payloads, one with a deliberately invalid UTF-8 byte.
     df = spark.createDataFrame(
         [(None, b"A\xffB", "t", 0, 0, None), (None, "é�".encode(), "t", 0, 1, None), (None, b"", "t", 0, 2, None),
          (None, None, "t", 0, 3, None)],
