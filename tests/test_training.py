@@ -96,6 +96,8 @@ def test_logistic_is_close_to_the_exact_fit(spark):
     assert got.train_accuracy == pytest.approx(exact_train, abs=0.02)
     assert got.test_accuracy == pytest.approx(exact_test, abs=0.02)
     assert got.n_train == len(ytr) and got.n_test == len(yte)
+    assert got.train_accuracy > max(ytr.mean(), 1 - ytr.mean())
+    assert got.test_accuracy > max(yte.mean(), 1 - yte.mean())
 
 
 def test_feature_table_is_standardized(spark):
