@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hepalens import spec
@@ -46,14 +46,35 @@ def reject_reasons(envelopes: DataFrame) -> DataFrame:
     Reasons are decided before deduplication, so only rejected rows are
     shuffled; copies of a message share their reason.
     """
-    text = P.payload_text("value")
-    reason = (
-        F.when(P.is_empty_payload("value"), F.lit("empty"))
+    rejected = envelopes.withColumn("reason", _reason()).filter(F.col("reason").isNotNull())
+    return rejected.dropDuplicates(_ID).select(*_ID, P.decoded_key("key").alias("site"), "reason")
+
+
+def _reason(value: str = "value") -> Column:
+    text = P.payload_text(value)
+    return (
+        F.when(P.is_empty_payload(value), F.lit("empty"))
         .when(~P.is_json_object(text), F.lit("malformed"))
         .when(P.parse_record(text)["Age"].isNull(), F.lit("missing Age"))
     )
-    rejected = envelopes.withColumn("reason", reason).filter(F.col("reason").isNotNull())
-    return rejected.dropDuplicates(_ID).select(*_ID, P.decoded_key("key").alias("site"), "reason")
+
+
+def site_quality(envelopes: DataFrame) -> DataFrame:
+    """Per sending site (null for unkeyed senders): messages, rejects by reason, and the reject share.
+
+    Messages are counted once per identity.  One site may send a large share
+    of the topic; the per-site counts are partial aggregates, so its rows are
+    combined map-side.
+    """
+    msgs = dedupe_envelopes(envelopes).select(P.decoded_key("key").alias("site"), _reason().alias("reason"))
+    per_site = msgs.groupBy("site").agg(
+        F.count(F.lit(1)).alias("n_messages"),
+        F.count_if(F.col("reason") == "empty").alias("n_empty"),
+        F.count_if(F.col("reason") == "malformed").alias("n_malformed"),
+        F.count_if(F.col("reason") == "missing Age").alias("n_missing_age"),
+    )
+    rejected = F.col("n_empty") + F.col("n_malformed") + F.col("n_missing_age")
+    return per_site.withColumn("reject_share", rejected / F.col("n_messages"))
 
 
 def recent_envelopes(envelopes: DataFrame, n: int = spec.RECENT_MESSAGES) -> DataFrame:

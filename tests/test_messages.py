@@ -201,3 +201,29 @@ def test_lenient_payloads_match_python(spark, dataset):
         for r in envelopes(dataset)
     ]
     assert rows_of(jobs.decode_payloads_lenient(spark, tables_dir(dataset))) == sorted_rows(expected)
+
+
+@pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
+def test_site_quality_matches_python(spark, dataset):
+    distinct = {}
+    for r in envelopes(dataset):
+        distinct[(r["topic"], r["partition"], r["offset"])] = r
+    counts = {}
+    for r in distinct.values():
+        site = None if r["key"] is None else r["key"].decode("utf-8", errors="replace")
+        c = counts.setdefault(site, [0, 0, 0, 0])
+        c[0] += 1
+        if is_empty(r["value"]):
+            c[1] += 1
+            continue
+        text = r["value"].decode("utf-8", errors="replace")
+        try:
+            obj = json.loads(text)
+        except ValueError:
+            obj = None
+        if not isinstance(obj, dict):
+            c[2] += 1
+        elif parse_by_rules(text)[0] is None:
+            c[3] += 1
+    expected = [(s, n, e, m, a, (e + m + a) / n) for s, (n, e, m, a) in counts.items()]
+    assert rows_of(jobs.site_quality(spark, tables_dir(dataset))) == sorted_rows(expected)
