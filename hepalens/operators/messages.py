@@ -84,7 +84,8 @@ def recent_envelopes(envelopes: DataFrame, n: int = spec.RECENT_MESSAGES) -> Dat
     k, then one merge), never a global sort.  Copies of a message are equal in
     every column, so they sit next to each other in that order; the
     candidate count grows until it holds ``n`` distinct messages or the whole
-    input.  Each round is one small job.
+    input.  Each round scans the table once; its candidates are checkpointed
+    and the result is built from them.
     """
     candidates = envelopes.filter(~P.is_empty_payload("value")).select(
         "topic", "partition", "offset", "timestamp", "value"
@@ -93,7 +94,9 @@ def recent_envelopes(envelopes: DataFrame, n: int = spec.RECENT_MESSAGES) -> Dat
     # Twice the wanted count leaves room for a few copies, so one round is the norm.
     k = 2 * n
     while True:
-        top = candidates.orderBy(*newest_first).limit(k)
+        # The candidates are at most k rows; a reliable checkpoint keeps them,
+        # so the table is scanned once per round, not again for the result.
+        top = candidates.orderBy(*newest_first).limit(k).checkpoint(eager=True)
         stats = top.agg(
             F.count(F.lit(1)).alias("rows"),
             F.count_distinct(*[F.col(c) for c in _ID]).alias("messages"),
