@@ -1,7 +1,7 @@
 """Joining a large table with a small one without trusting the small one's size.
 
-The small side is counted first.  Under the row limit it is broadcast, so the
-large side is never shuffled and hot keys on it cost nothing.  Above the limit
+The small side is materialized and counted first.  Under the row limit it is
+broadcast, so the large side is never shuffled and hot keys on it cost nothing.  Above the limit
 the join falls back to a shuffle join in which the large side is salted and
 the small side replicated once per salt, so no single key lands in one task.
 """
@@ -32,6 +32,10 @@ def join_small(
     """
     if how not in ("inner", "left", "left_outer", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how!r}")
+    # The small side is materialized once (a reliable checkpoint in the shared
+    # folder), so counting it and joining it do not both recompute it; that
+    # matters when it is an aggregate over a large table.
+    small = small.checkpoint(eager=True)
     small_rows = small.count()
     if small_rows <= max_broadcast_rows:
         right = F.broadcast(small)
