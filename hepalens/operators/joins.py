@@ -1,9 +1,10 @@
 """Joining a large table with a small one without trusting the small one's size.
 
 The small side is materialized and counted first.  Under the row limit it is
-broadcast, so the large side is never shuffled and hot keys on it cost nothing.  Above the limit
-the join falls back to a shuffle join in which the large side is salted and
-the small side replicated once per salt, so no single key lands in one task.
+broadcast, so the large side is never shuffled and hot keys on it cost
+nothing.  Above the limit the join falls back to a shuffle join in which the
+large side is salted and the small side replicated once per salt, so no
+single key lands in one task.
 """
 
 from __future__ import annotations
