@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from hepalens.workspace import checkpointed
 
 DEFAULT_BROADCAST_ROWS = 1_000_000
 DEFAULT_SALT_BUCKETS = 64
@@ -36,7 +37,7 @@ def join_small(
     # The small side is materialized once (a reliable checkpoint in the shared
     # folder), so counting it and joining it do not both recompute it; that
     # matters when it is an aggregate over a large table.
-    small = small.checkpoint(eager=True)
+    small = checkpointed(small)
     small_rows = small.count()
     if small_rows <= max_broadcast_rows:
         right = F.broadcast(small)

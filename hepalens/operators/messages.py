@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hepalens import spec
 from hepalens.functions import payloads as P
+from hepalens.workspace import checkpointed
 
 _ID = spec.MESSAGE_IDENTITY
 
@@ -96,7 +97,7 @@ def recent_envelopes(envelopes: DataFrame, n: int = spec.RECENT_MESSAGES) -> Dat
     while True:
         # The candidates are at most k rows; a reliable checkpoint keeps them,
         # so the table is scanned once per round, not again for the result.
-        top = candidates.orderBy(*newest_first).limit(k).checkpoint(eager=True)
+        top = checkpointed(candidates.orderBy(*newest_first).limit(k))
         stats = top.agg(
             F.count(F.lit(1)).alias("rows"),
             F.count_distinct(*[F.col(c) for c in _ID]).alias("messages"),

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hepalens.workspace import checkpointed
+
 
 def rank_sum_auc(
     scored: DataFrame, score_col: str = "score", label_col: str = "label", buckets: int | None = None
@@ -33,15 +35,13 @@ def rank_sum_auc(
         rows.groupBy(F.col(score_col).alias("_s"))
         .agg(F.count_if(F.col(label_col) == 1).alias("_pos"), F.count_if(F.col(label_col) == 0).alias("_neg"))
         .filter(F.col("_s").isNotNull())
-        .checkpoint(eager=True)
     )
+    per_score = checkpointed(per_score)
     # Range partitioning puts about the same number of distinct scores in each
     # bucket, in score order; the bucketed table is read twice, so it is fixed
     # by a checkpoint as well.
-    bucketed = (
-        per_score.repartitionByRange(buckets, "_s")
-        .withColumn("_b", F.spark_partition_id())
-        .checkpoint(eager=True)
+    bucketed = checkpointed(
+        per_score.repartitionByRange(buckets, "_s").withColumn("_b", F.spark_partition_id())
     )
     bucket_neg = bucketed.groupBy("_b").agg(F.sum("_neg").alias("_bneg"))
     earlier = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)

@@ -68,6 +68,8 @@ def preview_training_features(spark: SparkSession, tables_dir: str, n: int = 20)
 
 
 def _evaluate(spark: SparkSession, tables_dir: str, chosen: list[M.Candidate]) -> tuple[list[dict], dict]:
+    # Deep trees checkpoint their node ids into the shared checkpoint folder.
+    workspace.checkpoint_root(spark)
     records = _records(spark, tables_dir)
     excluded = records.filter(F.col("Result").isNull() | ~F.col("Result").isin(1, 2)).count()
     train, test = M.persisted_splits(records)

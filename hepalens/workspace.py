@@ -78,3 +78,9 @@ def modification_time(spark: SparkSession, path: str) -> int:
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return int(fs.getFileStatus(hpath).getModificationTime())
 
+
+
+def checkpointed(df):
+    """``df`` computed once and kept in the shared checkpoint folder (survives executor loss)."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
