@@ -1,8 +1,10 @@
 """Distribution summaries behind the dashboard charts.
 
-Statistics are computed in one aggregate per table scan and passed on as
-scalar subqueries (evaluated once, inlined as constants), so a second pass
-over the rows never needs a join.
+Rows are first reduced to small tables (a value histogram, per-value
+weights, per-group counts); quantiles, whiskers and densities are computed
+from those.  Where one statistic feeds a second pass (the kernel bandwidth),
+it enters as a scalar subquery, evaluated once and inlined as a constant,
+so the pass needs no join.
 """
 
 from __future__ import annotations
