@@ -95,3 +95,15 @@ def test_approximate_quartiles_meet_the_rank_bound(spark, dataset):
             ranks = [i + 1 for i, v in enumerate(values) if v == q]
             assert ranks and min(abs(k - p * n) for k in ranks) <= 0.01 * n
         assert r.q1 <= r.median <= r.q3
+
+
+def test_stream_scoring_rate_follows_the_status_log(spark):
+    from hepalens.streaming import jobs as streaming_jobs
+
+    folder = tables_dir("sf0.001")
+    rates = streaming_jobs.stream_scoring_rate(spark, folder).collect()
+    delivered = streaming_jobs.score_message_stream(spark, folder).count()
+    assert sum(r.n_rows for r in rates) == delivered
+    for r in rates:
+        assert r.failed_sinks == 0 and r.slowest_sink_seconds > 0
+        assert r.rows_per_second == pytest.approx(r.n_rows / r.slowest_sink_seconds)
