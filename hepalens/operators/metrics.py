@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hepalens import spec
 from hepalens.functions import labels as L
 
 
@@ -65,3 +66,42 @@ def precision_recall_f1(log: DataFrame) -> DataFrame:
     )
     p, r = F.col("precision"), F.col("recall")
     return with_pr.withColumn("f1", _ratio(F.lit(2.0) * p * r, p + r))
+
+
+def scoring_drift(log: DataFrame, records: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Per scoring job and measure: the job's value, the training records' value and the difference.
+
+    Measures are the mean of each lab column (null and NaN skipped) and the
+    sick share: predicted sick rows among a job's rows against Result 1 among
+    training records with Result 1 or 2.  Both sides are reduced to small
+    aggregates first, so the final join is between two small tables.
+    """
+    columns = columns or spec.LAB_COLUMNS
+
+    def present(c: str):
+        x = F.col(c).cast("double")
+        return F.when(~F.isnan(x), x)
+
+    flat_job = []
+    for c in columns:
+        flat_job += [F.lit(c), F.col(f"m_{c}")]
+    flat_job += [F.lit("sick_share"), F.col("m_sick")]
+    per_job = log.groupBy("job_id").agg(
+        *[F.avg(present(c)).alias(f"m_{c}") for c in columns],
+        F.avg((F.col("prediction") == F.lit(1.0)).cast("double")).alias("m_sick"),
+    ).select("job_id", F.stack(F.lit(len(columns) + 1), *flat_job).alias("measure", "job_value"))
+
+    label = L.training_label("Result")
+    training = records.agg(
+        *[F.avg(present(c)).alias(f"m_{c}") for c in columns],
+        F.avg(label).alias("m_sick"),
+    )
+    flat_train = []
+    for c in columns:
+        flat_train += [F.lit(c), F.col(f"m_{c}")]
+    flat_train += [F.lit("sick_share"), F.col("m_sick")]
+    baseline = training.select(F.stack(F.lit(len(columns) + 1), *flat_train).alias("measure", "training_value"))
+    # The baseline has one row per measure, a bound fixed by the column list.
+    joined = per_job.join(F.broadcast(baseline), on="measure", how="inner")
+    difference = (F.col("job_value") - F.col("training_value")).alias("difference")
+    return joined.select("job_id", "measure", "job_value", "training_value", difference)

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hepalens import spec
 from hepalens.operators import cohorts, distributions, metrics, predictions_log
 from hepalens.sources.tables import read_table
 
@@ -131,6 +132,11 @@ def confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.confusion_matrix(_predictions(spark, tables_dir))
 
 
+def scoring_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per scoring job: lab means and sick share against the training records, to spot drift."""
+    return metrics.scoring_drift(_predictions(spark, tables_dir), read_table(spark, tables_dir, "lab_results"))
+
+
 def precision_recall_f1(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accuracy, precision, recall and F1 of stored predictions for the sick class."""
     return metrics.precision_recall_f1(_predictions(spark, tables_dir))
@@ -361,3 +367,28 @@ FROM r
 """
 
 EXPORT_COHORT_CSV_SQL = f"SELECT * EXCLUDE (view_id) FROM ({_MATCHES}) WHERE view_id = 1"
+
+_DRIFT_COLUMNS = spec.LAB_COLUMNS
+
+
+def _drift_sql() -> str:
+    present = "CASE WHEN isnan(CAST({c} AS DOUBLE)) THEN NULL ELSE CAST({c} AS DOUBLE) END"
+    job = "\nUNION ALL\n".join(
+        f"SELECT job_id, '{c}' AS measure, avg({present.format(c=c)}) AS job_value FROM predictions GROUP BY job_id"
+        for c in _DRIFT_COLUMNS
+    )
+    job += ("\nUNION ALL\nSELECT job_id, 'sick_share', avg(CASE WHEN prediction = 1.0 THEN 1.0 ELSE 0.0 END) "
+            "FROM predictions GROUP BY job_id")
+    train = "\nUNION ALL\n".join(
+        f"SELECT '{c}' AS measure, avg({present.format(c=c)}) AS training_value FROM lab_results" for c in _DRIFT_COLUMNS
+    )
+    train += ("\nUNION ALL\nSELECT 'sick_share', avg(CASE Result WHEN 1 THEN 1.0 WHEN 2 THEN 0.0 END) "
+              "FROM lab_results")
+    return f"""
+WITH j AS ({job}), t AS ({train})
+SELECT j.job_id, j.measure, j.job_value, t.training_value, j.job_value - t.training_value AS difference
+FROM j JOIN t ON t.measure = j.measure
+"""
+
+
+SCORING_DRIFT_SQL = _drift_sql()
