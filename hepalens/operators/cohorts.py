@@ -107,6 +107,30 @@ def batch_kpis(scored: DataFrame, views: DataFrame, view_id: int = spec.DEFAULT_
     return with_deltas(per_batch)
 
 
+def daily_kpis(
+    scored: DataFrame, views: DataFrame, view_id: int = spec.DEFAULT_VIEW_ID, time_col: str = "written_at"
+) -> DataFrame:
+    """Per (job_id, day of ``time_col``) present: the view's total and sick cases and sick rate.
+
+    One scan of the scored table, as in ``batch_kpis``; every day with rows
+    appears, even when none of them match the view.
+    """
+    combos = view_combinations(single_view(views, view_id))
+    marked = join_small(
+        scored,
+        combos,
+        keys=[("Gender", "_gender"), ("diagnosis", "_diagnosis")],
+        how="left",
+        condition=_age_condition(scored, combos),
+    )
+    match = F.col("_view_id").isNotNull()
+    per_day = marked.groupBy("job_id", F.to_date(F.col(time_col)).alias("day")).agg(
+        F.count_if(match).alias("total_cases"),
+        F.count_if(match & L.is_sick("diagnosis")).alias("positive_cases"),
+    )
+    return per_day.withColumn("positive_rate", positive_rate(F.col("positive_cases"), F.col("total_cases")))
+
+
 def with_deltas(per_batch: DataFrame) -> DataFrame:
     """Add the positive rate and the changes since the job's previous batch."""
     kpis = per_batch.withColumn("positive_rate", positive_rate(F.col("positive_cases"), F.col("total_cases")))

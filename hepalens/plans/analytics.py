@@ -66,6 +66,11 @@ def kpi_deltas(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cohorts.batch_kpis(_predictions(spark, tables_dir), _views(spark, tables_dir))
 
 
+def cohort_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Default-cohort cases and sick rate per job and day, the KPI followed over time."""
+    return cohorts.daily_kpis(_predictions(spark, tables_dir), _views(spark, tables_dir))
+
+
 def dashboard_kpi_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The per-batch KPIs and deltas as dashboard text."""
     return cohorts.kpi_labels(kpi_deltas(spark, tables_dir))
@@ -392,3 +397,14 @@ FROM j JOIN t ON t.measure = j.measure
 
 
 SCORING_DRIFT_SQL = _drift_sql()
+
+COHORT_TREND_SQL = f"""
+WITH m AS (SELECT * FROM ({_MATCHES}) WHERE view_id = 1),
+d AS (SELECT DISTINCT job_id, CAST(written_at AS DATE) AS day FROM predictions),
+c AS (SELECT job_id, CAST(written_at AS DATE) AS day, count(*) AS t,
+             count(*) FILTER (WHERE diagnosis = 'Malade du foie') AS p
+      FROM m GROUP BY ALL)
+SELECT d.job_id, d.day, CAST(coalesce(t, 0) AS BIGINT) AS total_cases, CAST(coalesce(p, 0) AS BIGINT) AS positive_cases,
+       CASE WHEN coalesce(t, 0) = 0 THEN 0.0 ELSE 100.0 * CAST(p AS DOUBLE) / CAST(t AS DOUBLE) END AS positive_rate
+FROM d LEFT JOIN c ON c.job_id = d.job_id AND c.day = d.day
+"""

@@ -29,6 +29,7 @@ PAIRS = [
     (analytics.confusion_matrix, analytics.CONFUSION_MATRIX_SQL),
     (analytics.precision_recall_f1, analytics.PRECISION_RECALL_F1_SQL),
     (analytics.scoring_drift, analytics.SCORING_DRIFT_SQL),
+    (analytics.cohort_trend, analytics.COHORT_TREND_SQL),
     (model_runs.overfit_verdict, model_runs.OVERFIT_VERDICT_SQL),
     (model_runs.best_model, model_runs.BEST_MODEL_SQL),
     (model_runs.comparison_report, model_runs.COMPARISON_REPORT_SQL),
