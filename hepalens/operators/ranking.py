@@ -61,3 +61,43 @@ def rank_sum_auc(
         F.coalesce("n_negative", F.lit(0).cast("bigint")).alias("n_negative"),
         F.when(denom > 0, F.col("_u") / denom).alias("auc"),
     )
+
+
+def threshold_sweep(
+    scored: DataFrame, score_col: str = "score", label_col: str = "label", steps: int = 20
+) -> DataFrame:
+    """Confusion counts, precision and recall when "sick" means score above each threshold i / steps.
+
+    Rows are reduced to one row per distinct score first; each distinct score
+    then meets the ``steps + 1`` thresholds, and one grouped sum per threshold
+    combines the counts map-side.  Ratios with a zero denominator are 0.
+    """
+    rows = scored.filter(F.col(label_col).isin(0, 1))
+    per_score = (
+        rows.groupBy(F.col(score_col).alias("_s"))
+        .agg(F.count_if(F.col(label_col) == 1).alias("_pos"), F.count_if(F.col(label_col) == 0).alias("_neg"))
+        .filter(F.col("_s").isNotNull())
+    )
+    grid = per_score.withColumn("_i", F.explode(F.sequence(F.lit(0), F.lit(steps))))
+    threshold = F.col("_i").cast("double") / F.lit(float(steps))
+    above = F.col("_s") > threshold
+    counts = grid.groupBy("_i").agg(
+        F.sum(F.when(above, F.col("_pos")).otherwise(0)).cast("bigint").alias("tp"),
+        F.sum(F.when(above, F.col("_neg")).otherwise(0)).cast("bigint").alias("fp"),
+        F.sum(F.when(~above, F.col("_pos")).otherwise(0)).cast("bigint").alias("fn"),
+        F.sum(F.when(~above, F.col("_neg")).otherwise(0)).cast("bigint").alias("tn"),
+    )
+
+    def ratio(num, den):
+        return F.coalesce(F.try_divide(num.cast("double"), F.when(den != 0, den.cast("double"))), F.lit(0.0))
+
+    tp, fp, fn = F.col("tp"), F.col("fp"), F.col("fn")
+    return counts.select(
+        (F.col("_i").cast("double") / F.lit(float(steps))).alias("threshold"),
+        "tp",
+        "fp",
+        "fn",
+        "tn",
+        ratio(tp, tp + fp).alias("precision"),
+        ratio(tp, tp + fn).alias("recall"),
+    )

@@ -18,6 +18,7 @@ from hepalens.functions.splits import is_training
 from hepalens.operators.model_runs import rank_candidates
 from hepalens.operators.preview import preview
 from hepalens.operators.ranking import rank_sum_auc
+from hepalens.operators.ranking import threshold_sweep as sweep_thresholds
 from hepalens.operators.records import reject_incomplete
 from hepalens.plans import model as M
 from hepalens.sinks.files import export_csv, write_table
@@ -204,6 +205,13 @@ def heldout_cohort_flag_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def threshold_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Precision and recall of the winner's sick-class probability at thresholds 0 to 1 by 0.05, held-out records."""
+    model = saved_winner(spark, tables_dir)
+    _, test = M.split(M.labelled(_records(spark, tables_dir)))
+    return sweep_thresholds(M.sick_probability(test, model, keep=[M.LABEL]), score_col="score", label_col=M.LABEL)
+
+
 def roc_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Area under the ROC curve of the winner's sick-class probability on held-out records."""
     model = saved_winner(spark, tables_dir)

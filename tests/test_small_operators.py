@@ -178,3 +178,23 @@ def test_checked_join_with_a_range_condition_agrees_on_both_paths(spark):
         broadcast = join_small(large, small, [("g", "gg")], how=how, condition=cond)
         salted = join_small(large, small, [("g", "gg")], how=how, condition=cond, max_broadcast_rows=0, salt_buckets=5)
         assert sorted(map(tuple, broadcast.collect()), key=str) == sorted(map(tuple, salted.collect()), key=str)
+
+
+def test_threshold_sweep_matches_counting(spark):
+    from hepalens.operators.ranking import threshold_sweep
+
+    rng = np.random.default_rng(3)
+    scores = np.round(rng.random(300), 3)
+    labels = (rng.random(300) < scores).astype(int)
+    df = spark.createDataFrame([(float(s), int(l)) for s, l in zip(scores, labels)], "score double, label int")
+    got = {round(r.threshold, 2): r for r in threshold_sweep(df, steps=20).collect()}
+    assert len(got) == 21
+    for i in range(21):
+        t = i / 20
+        tp = int(((scores > t) & (labels == 1)).sum())
+        fp = int(((scores > t) & (labels == 0)).sum())
+        fn = int(((scores <= t) & (labels == 1)).sum())
+        r = got[round(t, 2)]
+        assert (r.tp, r.fp, r.fn, r.tn) == (tp, fp, fn, len(scores) - tp - fp - fn)
+        assert r.precision == pytest.approx(tp / (tp + fp) if tp + fp else 0.0)
+        assert r.recall == pytest.approx(tp / (tp + fn) if tp + fn else 0.0)

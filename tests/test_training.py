@@ -110,3 +110,11 @@ def test_feature_table_is_standardized(spark):
     assert np.allclose(x.std(axis=0, ddof=1), 1, atol=1e-9)
     kept = spark.read.parquet(f"{folder}/lab_results.parquet").filter(F.col("Age").isNotNull()).count()
     assert len(rows) == kept
+
+
+def test_sweep_at_one_half_agrees_with_the_winner(spark, compared):
+    folder, rows = compared
+    best = [r for r in rows.values() if r.is_best][0]
+    half = [r for r in training.threshold_sweep(spark, folder).collect() if abs(r.threshold - 0.5) < 1e-9][0]
+    accuracy = (half.tp + half.tn) / (half.tp + half.fp + half.fn + half.tn)
+    assert accuracy == pytest.approx(best.test_accuracy)
