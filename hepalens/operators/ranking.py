@@ -101,3 +101,25 @@ def threshold_sweep(
         ratio(tp, tp + fp).alias("precision"),
         ratio(tp, tp + fn).alias("recall"),
     )
+
+
+def calibration_bins(scored: DataFrame, score_col: str = "score", label_col: str = "label", bins: int = 10) -> DataFrame:
+    """Per probability bin [i / bins, (i + 1) / bins): rows, mean score and observed share of label 1.
+
+    The top bin includes 1.0.  One grouped aggregate, combined map-side.
+    """
+    rows = scored.filter(F.col(label_col).isin(0, 1) & F.col(score_col).isNotNull())
+    b = F.least(F.floor(F.col(score_col) * F.lit(bins)), F.lit(bins - 1)).cast("int")
+    per_bin = rows.groupBy(b.alias("bin")).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.avg(F.col(score_col)).alias("mean_score"),
+        F.avg(F.col(label_col).cast("double")).alias("observed_share"),
+    )
+    return per_bin.select(
+        "bin",
+        (F.col("bin").cast("double") / F.lit(float(bins))).alias("lower"),
+        ((F.col("bin") + 1).cast("double") / F.lit(float(bins))).alias("upper"),
+        "n_rows",
+        "mean_score",
+        "observed_share",
+    )

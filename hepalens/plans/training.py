@@ -17,6 +17,7 @@ from hepalens import spec, workspace
 from hepalens.functions.splits import is_training
 from hepalens.operators.model_runs import rank_candidates
 from hepalens.operators.preview import preview
+from hepalens.operators.ranking import calibration_bins as bin_calibration
 from hepalens.operators.ranking import rank_sum_auc
 from hepalens.operators.ranking import threshold_sweep as sweep_thresholds
 from hepalens.operators.records import reject_incomplete
@@ -212,6 +213,13 @@ def threshold_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sweep_thresholds(M.sick_probability(test, model, keep=[M.LABEL]), score_col="score", label_col=M.LABEL)
 
 
+def calibration_bins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Observed sick share per tenth of the winner's sick-class probability on held-out records."""
+    model = saved_winner(spark, tables_dir)
+    _, test = M.split(M.labelled(_records(spark, tables_dir)))
+    return bin_calibration(M.sick_probability(test, model, keep=[M.LABEL]), score_col="score", label_col=M.LABEL)
+
+
 def roc_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Area under the ROC curve of the winner's sick-class probability on held-out records."""
     model = saved_winner(spark, tables_dir)

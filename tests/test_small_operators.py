@@ -198,3 +198,22 @@ def test_threshold_sweep_matches_counting(spark):
         assert (r.tp, r.fp, r.fn, r.tn) == (tp, fp, fn, len(scores) - tp - fp - fn)
         assert r.precision == pytest.approx(tp / (tp + fp) if tp + fp else 0.0)
         assert r.recall == pytest.approx(tp / (tp + fn) if tp + fn else 0.0)
+
+
+def test_calibration_bins_match_counting(spark):
+    from hepalens.operators.ranking import calibration_bins
+
+    rng = np.random.default_rng(5)
+    scores = np.round(rng.random(400), 3)
+    scores[:5] = 1.0
+    labels = (rng.random(400) < scores).astype(int)
+    df = spark.createDataFrame([(float(s), int(l)) for s, l in zip(scores, labels)], "score double, label int")
+    got = {r.bin: r for r in calibration_bins(df).collect()}
+    bins = np.minimum(np.floor(scores * 10), 9).astype(int)
+    assert sum(r.n_rows for r in got.values()) == len(scores)
+    for b, r in got.items():
+        mask = bins == b
+        assert r.n_rows == int(mask.sum())
+        assert r.mean_score == pytest.approx(scores[mask].mean())
+        assert r.observed_share == pytest.approx(labels[mask].mean())
+        assert (r.lower, r.upper) == pytest.approx((b / 10, (b + 1) / 10))
