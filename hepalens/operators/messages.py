@@ -128,34 +128,40 @@ def recent_messages(envelopes: DataFrame, n: int = spec.RECENT_MESSAGES) -> Data
     return with_positions(recent_envelopes(envelopes, n))
 
 
-def volume_by_partition(envelopes: DataFrame, chunk_offsets: int = 1 << 20) -> DataFrame:
-    """Per (topic, partition): messages, empty payloads, late messages, offset and time range.
+def with_prior_max_time(msgs: DataFrame, chunk_offsets: int = 1 << 20) -> DataFrame:
+    """Add ``prior_max_timestamp``: the latest timestamp at lower offsets of the same partition.
 
-    A message is late when some message at a lower offset of its partition
-    has a later timestamp.  One Kafka partition can hold a large share of the
-    topic (a hot sending site), so the running maximum is computed in offset
-    chunks: each chunk's maximum is folded into a prefix over the small chunk
-    table, and rows are only ordered inside their own chunk.
+    One Kafka partition can hold a large share of the topic (a hot sending
+    site), so the running maximum is computed in offset chunks: each chunk's
+    maximum is folded into a prefix over the small chunk table, and rows are
+    ordered only inside their own chunk.  ``msgs`` holds one row per message.
     """
-    msgs = dedupe_envelopes(envelopes).withColumn(
-        "_chunk", F.floor(F.col("offset") / F.lit(chunk_offsets)).cast("long")
-    )
     part = ["topic", "partition"]
-    chunk_max = msgs.groupBy(*part, "_chunk").agg(F.max("timestamp").alias("_chunk_max"))
+    chunked = msgs.withColumn("_chunk", F.floor(F.col("offset") / F.lit(chunk_offsets)).cast("long"))
+    chunk_max = chunked.groupBy(*part, "_chunk").agg(F.max("timestamp").alias("_chunk_max"))
     earlier_chunks = Window.partitionBy(*part).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     prior = chunk_max.select(*part, "_chunk", F.max("_chunk_max").over(earlier_chunks).alias("_prior_max"))
     lower_offsets = (
         Window.partitionBy(*part, "_chunk").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
     )
-    flagged = (
-        msgs.withColumn("_within_max", F.max("timestamp").over(lower_offsets))
+    return (
+        chunked.withColumn("_within_max", F.max("timestamp").over(lower_offsets))
         .join(prior, on=[*part, "_chunk"], how="inner")
-        .withColumn(
-            "_late",
-            F.coalesce(F.col("timestamp") < F.greatest("_within_max", "_prior_max"), F.lit(False)),
-        )
+        .withColumn("prior_max_timestamp", F.greatest("_within_max", "_prior_max"))
+        .drop("_chunk", "_within_max", "_prior_max")
     )
-    return flagged.groupBy(*part).agg(
+
+
+def volume_by_partition(envelopes: DataFrame, chunk_offsets: int = 1 << 20) -> DataFrame:
+    """Per (topic, partition): messages, empty payloads, late messages, offset and time range.
+
+    A message is late when some message at a lower offset of its partition
+    has a later timestamp (see ``with_prior_max_time``).
+    """
+    flagged = with_prior_max_time(dedupe_envelopes(envelopes), chunk_offsets).withColumn(
+        "_late", F.coalesce(F.col("timestamp") < F.col("prior_max_timestamp"), F.lit(False))
+    )
+    return flagged.groupBy("topic", "partition").agg(
         F.count(F.lit(1)).alias("n_messages"),
         F.count_if(P.is_empty_payload("value")).alias("n_empty"),
         F.count_if("_late").alias("n_late"),
@@ -166,6 +172,33 @@ def volume_by_partition(envelopes: DataFrame, chunk_offsets: int = 1 << 20) -> D
     )
 
 
+def late_messages(envelopes: DataFrame, min_delay_seconds: int = 3600, chunk_offsets: int = 1 << 20) -> DataFrame:
+    """Messages whose timestamp trails the latest one at lower offsets of their partition by more than the delay.
+
+    One row per such message: identity, site, its timestamp, the earlier
+    maximum and the delay in seconds.
+    """
+    msgs = dedupe_envelopes(envelopes)
+    flagged = with_prior_max_time(msgs, chunk_offsets)
+    delay = (
+        F.unix_micros(F.col("prior_max_timestamp").cast("timestamp"))
+        - F.unix_micros(F.col("timestamp").cast("timestamp"))
+    ) / F.lit(1_000_000.0)
+    return (
+        flagged.withColumn("delay_seconds", delay)
+        .filter(F.col("delay_seconds") > F.lit(float(min_delay_seconds)))
+        .select(
+            "topic",
+            "partition",
+            "offset",
+            P.decoded_key("key").alias("site"),
+            "timestamp",
+            "prior_max_timestamp",
+            "delay_seconds",
+        )
+    )
+
+
 def replay_parsed(envelopes: DataFrame) -> DataFrame:
     """Distinct non-empty messages with the sending site and the 11 parsed fields."""
     msgs = dedupe_envelopes(envelopes).withColumn("site", P.decoded_key("key"))

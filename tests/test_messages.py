@@ -227,3 +227,14 @@ def test_site_quality_matches_python(spark, dataset):
             c[3] += 1
     expected = [(s, n, e, m, a, (e + m + a) / n) for s, (n, e, m, a) in counts.items()]
     assert rows_of(jobs.site_quality(spark, tables_dir(dataset))) == sorted_rows(expected)
+
+
+@pytest.mark.parametrize("chunk", [1, 7])
+def test_late_messages_across_offset_chunks_match_sql(spark, chunk):
+    from conftest import duck
+    from helpers import rows_of_sql
+    from hepalens.sources.tables import read_table
+
+    folder = tables_dir("odd")
+    got = ops.late_messages(read_table(spark, folder, "lab_messages"), chunk_offsets=chunk)
+    assert rows_of(got) == rows_of_sql(duck(folder), jobs.LATE_MESSAGE_REPORT_SQL)

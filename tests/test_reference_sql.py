@@ -45,6 +45,7 @@ PAIRS = [
     (records.duplicate_training_records, records.DUPLICATE_TRAINING_RECORDS_SQL),
     (messages.dedupe_message_envelopes, messages.DEDUPE_MESSAGE_ENVELOPES_SQL),
     (messages.message_volume_by_partition, messages.MESSAGE_VOLUME_BY_PARTITION_SQL),
+    (messages.late_message_report, messages.LATE_MESSAGE_REPORT_SQL),
     (streaming_jobs.idempotent_prediction_append, streaming_jobs.IDEMPOTENT_PREDICTION_APPEND_SQL),
     (streaming_jobs.live_kpi_stream, streaming_jobs.LIVE_KPI_STREAM_SQL),
 ]
