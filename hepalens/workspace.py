@@ -30,7 +30,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def dataset_key(tables_dir: str) -> str:
     """A short stable name for a folder of input tables."""
-    return hashlib.sha1(os.path.abspath(tables_dir).encode("utf-8")).hexdigest()[:12]
+    where = tables_dir if "://" in tables_dir else os.path.abspath(tables_dir)
+    return hashlib.sha1(where.encode("utf-8")).hexdigest()[:12]
 
 
 RUN_NAMESPACE_CONF = "hepalens.workspace.run"
