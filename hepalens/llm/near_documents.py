@@ -34,7 +34,8 @@ from hepalens.llm.arrays import (
 )
 from hepalens.llm.components import components
 from hepalens.llm.groups import by_group, groups_of
-from hepalens.workspace import checkpointed, fresh_dir
+from hepalens.operators.joins import join_small
+from hepalens.workspace import checkpointed
 
 #: Chance that a pair at the threshold shares no subtree.
 MISSED = 1e-9
@@ -117,7 +118,7 @@ def _shared(a: np.ndarray, b: np.ndarray) -> int:
 
 
 def _sketches(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
-    """Each document with its set, the set's digest as ``node``, and its subtrees."""
+    """Each document with the size of its set, the set's digest as ``node``, and its subtrees."""
     depth, orders = orders_for(threshold)
 
     def sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,23 +126,43 @@ def _sketches(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
         for run in short_runs(batches, "text"):
             sets = list(ngram_sets(run["text"], width))
             keys = [signed(subtree_keys(x, multipliers, depth)) if len(x) else [] for x in sets]
-            stored = [x.astype("<u8").tobytes() for x in sets]
-            nodes = [hashlib.blake2b(x, digest_size=16).digest() if x else None for x in stored]
             yield pa.RecordBatch.from_arrays(
                 [
                     run["doc_id"],
                     pa.array([len(x) for x in sets], pa.int64()),
-                    pa.array(nodes, pa.binary()),
+                    pa.array([_digest(x) for x in sets], pa.binary()),
                     pa.array(keys, pa.list_(pa.int64())),
-                    pa.array(stored, pa.binary()),
                 ],
-                names=["doc_id", "n_shingles", "node", "subtrees", "ngrams"],
+                names=["doc_id", "n_shingles", "node", "subtrees"],
             )
 
-    schema = "doc_id long, n_shingles long, node binary, subtrees array<long>, ngrams binary"
+    schema = "doc_id long, n_shingles long, node binary, subtrees array<long>"
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(sketch, schema)
 
 
+def _digest(ngrams: np.ndarray) -> bytes | None:
+    return hashlib.blake2b(ngrams.astype("<u8").tobytes(), digest_size=16).digest() if len(ngrams) else None
+
+
+def _sets_of(docs: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
+    """The n-grams of each of ``nodes`` (node, doc_id), read again from the texts of those documents alone."""
+
+    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for run in short_runs(batches, "text"):
+            sets = list(ngram_sets(run["text"], width))
+            stored = pa.array([x.astype("<u8").tobytes() for x in sets], pa.binary())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([_digest(x) for x in sets], pa.binary()), stored], names=["node", "ngrams"]
+            )
+
+    no_id = F.lit(-(1 << 63))
+    texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), no_id).alias("doc_id"), "text")
+    wanted = nodes.select(F.coalesce("doc_id", no_id).alias("wanted")).distinct()
+    found = join_small(texts, wanted, [("doc_id", "wanted")], how="left_semi").select("text")
+    found = found.mapInArrow(read, "node binary, ngrams binary").where("node is not null")
+    return found.groupBy("node").agg(F.first("ngrams").alias("ngrams"))
+
+
 def _links(tasks: DataFrame, threshold: Fraction) -> DataFrame:
     """Links of every ``task``'s sets (node, ngrams) with those marked ``asks``, as few as connect them.
 
@@ -172,21 +193,22 @@ def _links(tasks: DataFrame, threshold: Fraction) -> DataFrame:
     return by_group(columns, "task").mapInArrow(link, "a binary, b binary")
 
 
-def near_groups(docs: DataFrame, workspace: str, width: int = 5, threshold: Fraction = Fraction(4, 5)) -> DataFrame:
+def near_groups(docs: DataFrame, width: int = 5, threshold: Fraction = Fraction(4, 5)) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text): doc_id, n_shingles and component_id.
 
     Words are split at ASCII white space and A-Z count as lower case.  Documents
     link when the Jaccard similarity of their sets of ``width``-word n-grams is at
     least ``threshold``; component_id is the smallest doc_id that links can reach.
     Equal sets are compared once.  A text without words, or a null, links with
-    nothing.  ``workspace`` is a new folder for the sets, shared by all executors.
+    nothing.
     """
-    spark = docs.sparkSession
-    _sketches(docs, width, threshold).write.parquet(workspace)
-    rows = spark.read.parquet(workspace)
+    rows = checkpointed(_sketches(docs, width, threshold))
     # Exact copies share one node from here on.
     sets = rows.where("node is not null").groupBy("node").agg(
-        F.count("*").alias("copies"), F.first("n_shingles").alias("size"), F.first("subtrees").alias("subtrees")
+        F.count("*").alias("copies"),
+        F.min("doc_id").alias("doc_id"),
+        F.first("n_shingles").alias("size"),
+        F.first("subtrees").alias("subtrees"),
     )
     sets = checkpointed(sets)
     placed = sets.select("node", "copies", "size", F.explode("subtrees").alias("subtree"))
@@ -202,9 +224,7 @@ def near_groups(docs: DataFrame, workspace: str, width: int = 5, threshold: Frac
     every_part = F.sequence(F.lit(0), F.col("parts") - 1)
     first = members.withColumn("part", F.explode(F.when(F.col("node") == F.col("head"), every_part).otherwise(F.array("part"))))
     first = first.select(F.xxhash64("head", "part").alias("task"), "node", F.col("node").alias("root"), F.lit(True).alias("asks"))
-    texts = rows.where("node is not null").select("node", "doc_id", "ngrams")
-    needed = members.select("node").distinct().join(texts, "node")
-    needed = checkpointed(needed.groupBy("node").agg(F.first("ngrams").alias("ngrams")))
+    needed = checkpointed(_sets_of(docs, members.select("node").distinct().join(sets.select("node", "doc_id"), "node"), width))
     links = checkpointed(_links(first.join(needed, "node"), threshold))
     links = checkpointed(links.unionByName(_links(_apart(members, links).join(needed, "node"), threshold)))
 
@@ -241,12 +261,12 @@ def _apart(members: DataFrame, links: DataFrame) -> DataFrame:
     return both.select(F.xxhash64("head", "part", "turn").alias("task"), "node", "root", "asks")
 
 
-def keep_one_of_each_group(docs: DataFrame, workspace: str, width: int = 5, threshold: Fraction = Fraction(4, 5)) -> DataFrame:
+def keep_one_of_each_group(docs: DataFrame, width: int = 5, threshold: Fraction = Fraction(4, 5)) -> DataFrame:
     """The rows of ``docs`` without near-duplicates of a document with a smaller doc_id, with all columns.
 
     Repeated rows of one doc_id are one document; rows without a doc_id stay.
     """
-    groups = near_groups(docs, workspace, width, threshold)
+    groups = near_groups(docs, width, threshold)
     dropped = groups.where("component_id < doc_id").select("doc_id").distinct()
     return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
 
@@ -254,4 +274,4 @@ def keep_one_of_each_group(docs: DataFrame, workspace: str, width: int = 5, thre
 def document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word n-grams."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    return near_groups(docs, fresh_dir(spark, sf_dir, "ngram_sets"), width=3, threshold=Fraction(9, 10))
+    return near_groups(docs, width=3, threshold=Fraction(9, 10))
