@@ -9,6 +9,17 @@ from pyspark.sql import types as T
 from hepalens import spec
 
 
+#: Runs of well-formed UTF-8, one alternative for each length and its limits.
+_UTF8_SEQUENCES = (
+    r"(?s)(?:[\x00-\x7F]|[\xC2-\xDF][\x80-\xBF]|\xE0[\xA0-\xBF][\x80-\xBF]"
+    r"|[\xE1-\xEC\xEE\xEF][\x80-\xBF]{2}|\xED[\x80-\x9F][\x80-\xBF]|\xF0[\x90-\xBF][\x80-\xBF]{2}"
+    r"|[\xF1-\xF3][\x80-\xBF]{3}|\xF4[\x80-\x8F][\x80-\xBF]{2})"
+)
+
+#: Only standard JSON counts: no single quotes, and no NaN or Infinity in numbers.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -21,13 +32,13 @@ def payload_text(value: str | Column = "value") -> Column:
 def lenient_text(value: str | Column = "value") -> Column:
     """Bytes read as UTF-8 with every byte outside a valid sequence dropped.
 
-    Valid text passes unchanged; only text that needed repair loses its
-    replacement characters.
+    Replacement characters that the sender wrote are valid and stay.
     """
     raw = _col(value).cast("string")
-    return F.when(F.is_valid_utf8(raw), raw).otherwise(
-        F.regexp_replace(F.make_valid_utf8(raw), "\ufffd", "")
-    )
+    # Each byte as one character, so that a pattern can tell valid sequences from stray bytes.
+    bytewise = F.decode(_col(value).cast("binary"), "ISO-8859-1")
+    kept = F.encode(F.regexp_replace(bytewise, f"({_UTF8_SEQUENCES})|.", "$1"), "ISO-8859-1")
+    return F.when(F.is_valid_utf8(raw), raw).otherwise(kept.cast("string"))
 
 
 def is_empty_payload(value: str | Column = "value") -> Column:
@@ -59,12 +70,18 @@ def parse_record(text: str | Column, schema: T.StructType = spec.RECORD_SCHEMA)
     wrong JSON type nulls only its own field.  Text that is not a JSON object
     gives a struct of nulls (or null, which flattens the same way).
     """
-    return F.from_json(_col(text), _parse_schema(schema))
+    return _only_element(text, _parse_schema(schema))
+
+
+def _only_element(text: str | Column, kind: T.DataType) -> Column:
+    """The text parsed as one JSON value of ``kind``; null if anything else stands before or after it."""
+    values = F.from_json(F.concat(F.lit("["), _col(text), F.lit("]")), T.ArrayType(kind), STRICT_JSON)
+    return F.when(F.size(values) == 1, F.get(values, 0))
 
 
 def is_json_object(text: str | Column) -> Column:
     """True when the text parses as one JSON object."""
-    return F.json_object_keys(_col(text)).isNotNull()
+    return _only_element(text, T.MapType(T.StringType(), T.VariantType())).isNotNull()
 
 
 def record_columns(struct_col: str, schema: T.StructType = spec.RECORD_SCHEMA) -> list[Column]:

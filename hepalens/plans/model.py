@@ -74,6 +74,11 @@ def split(records: DataFrame, key: str = "record_id") -> tuple[DataFrame, DataFr
     return train, test
 
 
+#: Rows that classifiers are fitted on at most, and the partitions they are dealt over.
+FIT_ROWS = 200_000
+FIT_PARTITIONS = 16
+
+
 @dataclass(frozen=True)
 class Candidate:
     position: int
@@ -164,6 +169,20 @@ def split_accuracies(model: PipelineModel, train: DataFrame, test: DataFrame) ->
     return row.asDict()
 
 
+def fitting_rows(train: DataFrame, most: int = FIT_ROWS, key: str = "record_id") -> DataFrame:
+    """About ``most`` training rows chosen by a hash of ``key`` (all, where there are fewer), kept for repeated fits.
+
+    Deep trees grow with the rows they are fitted on, and every scoring task
+    holds the whole model.  Bootstrap samples follow partitions, so rows are dealt
+    and ordered by their key: the model does not depend on files or cores.
+    """
+    share = most / max(train.count(), 1)
+    steps = 1_000_000
+    chosen = train.filter(F.pmod(F.xxhash64(F.lit("fit"), key), F.lit(steps)) < F.lit(share * steps))
+    dealt = chosen.repartition(FIT_PARTITIONS, key).sortWithinPartitions(key)
+    return dealt.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def persisted_splits(records: DataFrame, key: str = "record_id") -> tuple[DataFrame, DataFrame]:
     """Labelled training and test rows, kept in memory and on disk for repeated fits.
 

@@ -43,7 +43,7 @@ def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def models_dir(spark: SparkSession, tables_dir: str) -> str:
-    return workspace.output_dir(spark, tables_dir, "models")
+    return workspace.state_dir(spark, tables_dir, "lab_results", "models")
 
 
 def prepare_training_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -54,7 +54,7 @@ def prepare_training_features(spark: SparkSession, tables_dir: str) -> DataFrame
     """
     records = _records(spark, tables_dir)
     prep = M.fit_preprocessing(records)
-    out = workspace.output_dir(spark, tables_dir, "features")
+    out = workspace.state_dir(spark, tables_dir, "lab_results", "features")
     M.save_model(prep, f"{out}/preprocessing")
     write_table(M.feature_table(prep.transform(records)), f"{out}/table")
     write_table(reject_incomplete(prep.stages[0].transform(records)), f"{out}/dropped")
@@ -63,7 +63,7 @@ def prepare_training_features(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def preview_training_features(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
     """The first rows of the feature table by record_id, to check a preparation run by eye."""
-    table = f"{workspace.output_dir(spark, tables_dir, 'features')}/table"
+    table = f"{workspace.state_dir(spark, tables_dir, 'lab_results', 'features')}/table"
     if not workspace.path_exists(spark, f"{table}/_SUCCESS"):
         prepare_training_features(spark, tables_dir)
     return preview(spark.read.parquet(table), ["record_id", "Result"], n)
@@ -75,9 +75,10 @@ def _evaluate(spark: SparkSession, tables_dir: str, chosen: list[M.Candidate]) -
     records = _records(spark, tables_dir)
     excluded = records.filter(F.col("Result").isNull() | ~F.col("Result").isin(1, 2)).count()
     train, test = M.persisted_splits(records)
+    sample = M.fitting_rows(train)
 
     def fit_and_score(cand: M.Candidate) -> tuple[dict, object]:
-        model = M.fit_candidate(train, cand.estimator)
+        model = M.fit_candidate(sample, cand.estimator)
         acc = M.split_accuracies(model, train, test)
         return {"position": cand.position, "model": cand.name, "excluded_labels": excluded, **acc}, model
 
@@ -87,6 +88,7 @@ def _evaluate(spark: SparkSession, tables_dir: str, chosen: list[M.Candidate]) -
         with ThreadPoolExecutor(max_workers=len(chosen)) as pool:
             results = list(pool.map(fit_and_score, chosen))
     finally:
+        sample.unpersist()
         train.unpersist()
         test.unpersist()
     rows = [r for r, _ in results]

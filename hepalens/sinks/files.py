@@ -24,6 +24,7 @@ CSV_READ_OPTIONS = {
     "nullValue": "\u0000",
     "emptyValue": "",
     "mode": "FAILFAST",
+    "multiLine": "true",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
 }
 

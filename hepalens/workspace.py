@@ -8,6 +8,7 @@ executors.  Nothing here picks a machine-local temporary folder.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import uuid
 
@@ -59,6 +60,51 @@ def fresh_dir(spark: SparkSession, tables_dir: str, *parts: str) -> str:
     return output_dir(spark, tables_dir, *parts, uuid.uuid4().hex[:12])
 
 
+def _files(spark: SparkSession, path: str) -> dict[str, list[int]]:
+    """Size and modification time of every data file of a table, by its path."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    listed = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(hpath, True)
+    found = {}
+    while listed.hasNext():
+        status = listed.next()
+        name = status.getPath().getName()
+        if not name.startswith(("_", ".")):
+            found[status.getPath().toUri().getPath()] = [int(status.getLen()), int(status.getModificationTime())]
+    return found
+
+
+def state_dir(spark: SparkSession, tables_dir: str, table: str, *parts: str, may_grow: bool = False) -> str:
+    """Where a job keeps what it derived from ``table``; a new place once the table was replaced.
+
+    The place is kept while every file the job knew is still there unchanged.
+    New files keep it only for jobs that take up additions (``may_grow``), such
+    as streams.
+    """
+    root = output_dir(spark, tables_dir, *parts)
+    files = _files(spark, f"{tables_dir}/{table}.parquet")
+    jvm = spark.sparkContext._jvm
+    known = jvm.org.apache.hadoop.fs.Path(f"{root}/inputs.json")
+    fs = known.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    state = {"place": None, "files": {}}
+    if fs.exists(known):
+        state = json.loads(spark.read.text(str(known), wholetext=True).first()[0])
+    same = all(files.get(name) == stamp for name, stamp in state["files"].items())
+    if not state["place"] or not same or (not may_grow and files != state["files"]):
+        state["place"] = uuid.uuid4().hex[:12]
+    if files != state["files"]:
+        out = fs.create(known, True)
+        out.write(bytearray(json.dumps({"place": state["place"], "files": files}), "utf-8"))
+        out.close()
+    return f"{root}/{state['place']}"
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """True for a table stored as a folder of part files."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hpath).isDirectory())
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when a file or folder exists, on any Hadoop-supported file system."""
     jvm = spark.sparkContext._jvm

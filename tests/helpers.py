@@ -1,4 +1,24 @@
 import math
+import os
+
+import duckdb
+
+TABLES = ["lab_messages", "lab_results", "upload_lines", "predictions", "training_runs", "cohort_views"]
+
+
+def data_root() -> str:
+    return os.environ["TEST_DATA_DIR"]
+
+
+def tables_dir(name: str) -> str:
+    return os.path.join(data_root(), name)
+
+
+def duck(tables: str):
+    con = duckdb.connect()
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables}/{t}.parquet')")
+    return con
 
 
 def norm(v):

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import duck, tables_dir
+from helpers import duck, tables_dir
 from helpers import rows_of, rows_of_sql
 from hepalens.plans import analytics, dashboard, training
 from hepalens.plans import messages as message_jobs

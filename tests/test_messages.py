@@ -7,7 +7,7 @@ import struct
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import tables_dir
+from helpers import tables_dir
 from helpers import rows_of, sorted_rows
 from pyspark.sql import functions as F
 from hepalens.operators import messages as ops
@@ -185,7 +185,7 @@ def test_gender_must_be_a_json_string(spark):
 
 @pytest.mark.parametrize("chunk", [1, 7, 64])
 def test_lateness_across_offset_chunks_matches_sql(spark, chunk):
-    from conftest import duck
+    from helpers import duck
     from helpers import rows_of_sql
     from hepalens.sources.tables import read_table
 
@@ -231,7 +231,7 @@ def test_site_quality_matches_python(spark, dataset):
 
 @pytest.mark.parametrize("chunk", [1, 7])
 def test_late_messages_across_offset_chunks_match_sql(spark, chunk):
-    from conftest import duck
+    from helpers import duck
     from helpers import rows_of_sql
     from hepalens.sources.tables import read_table
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import duck, tables_dir
+from helpers import duck, tables_dir
 from helpers import rows_of, rows_of_sql
 from hepalens.plans import analytics, messages, model_runs, records
 from hepalens.streaming import jobs as streaming_jobs
