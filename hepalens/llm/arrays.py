@@ -54,6 +54,7 @@ def short_runs(batches: Iterable[pa.RecordBatch], column: str, limit: int = RUN_
             end = min(max(end, row + 1), row + RUN_ROWS, batch.num_rows)
             yield batch.slice(row, end - row)
             row = end
+    pa.default_memory_pool().release_unused()  # workers outlive their tasks
 
 
 def word_positions(raw: np.ndarray, bounds: np.ndarray, word_bytes: np.ndarray = WORD_BYTES):

@@ -15,7 +15,7 @@ def per_language_sample(docs: DataFrame, rows: int) -> DataFrame:
     costs no shuffle of texts.  Rows without a language or text are left out.
     """
     labelled = docs.where("lang is not null and text is not null")
-    # One row per language: small by nature, whatever the number of documents.
-    sizes = labelled.groupBy("lang").agg(F.count("*").alias("_rows"))
+    # One row per language: small by nature, whatever the number of documents, so texts are not shuffled.
+    sizes = docs.where("lang is not null").groupBy("lang").agg(F.count("*").alias("_rows"))
     draw = F.pmod(F.xxhash64(F.lit("sample"), F.col("doc_id")), F.lit(_STEPS)) / F.lit(float(_STEPS))
-    return labelled.join(sizes, "lang").where(draw * F.col("_rows") < rows).select("doc_id", "text", "lang")
+    return labelled.join(F.broadcast(sizes), "lang").where(draw * F.col("_rows") < rows).select("doc_id", "text", "lang")

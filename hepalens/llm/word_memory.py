@@ -15,7 +15,7 @@ import pandas as pd
 from hepalens.llm.arrays import hash_table, word_hashes
 
 #: Beyond this many words a worker forgets those it met once; its memory is bounded, not its result.
-KNOWN_WORDS = 2_000_000
+KNOWN_WORDS = 500_000
 
 _TABLE = hash_table()
 
