@@ -80,6 +80,25 @@ def test_replayed_batch_adds_nothing(spark, small_model, scratch_dir):
     assert spark.read.parquet(dest.status_dir).count() == 3
 
 
+def test_another_run_delivers_nothing_twice(spark, small_model, scratch_dir):
+    envelopes = read_envelopes(spark, f"{tables_dir('sf0.001')}/lab_messages.parquet").limit(200)
+    dest = destinations(f"{scratch_dir}/out")
+    scored = scoring.score_envelopes(envelopes, small_model).cache()
+    try:
+        # Batch ids start anew with each checkpoint, as this pair of query ids made up for the test does.
+        for run in ("first", "second"):
+            spark.sparkContext.setLocalProperty("sql.streaming.queryId", run)
+            scoring.deliver_batch(spark, scored, 0, dest)
+    finally:
+        spark.sparkContext.setLocalProperty("sql.streaming.queryId", None)
+    assert jdbc.count_rows(spark, dest.jdbc_url, dest.jdbc_table) == scored.count()
+
+
+def test_a_failed_lookup_is_no_missing_table(spark, scratch_dir):
+    with pytest.raises(Exception, match="(?i)not found|XJ004"):
+        jdbc.table_exists(spark, f"jdbc:derby:{scratch_dir}/nowhere", "messages")
+
+
 def test_failing_sink_is_recorded_then_raised(spark, small_model, scratch_dir):
     envelopes = read_envelopes(spark, f"{tables_dir('sf0.001')}/lab_messages.parquet")
     good = destinations(f"{scratch_dir}/out")
