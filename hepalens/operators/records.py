@@ -123,20 +123,21 @@ def value_ranges(records: DataFrame, fields: list[str] = spec.RECORD_FIELDS) ->
         *[F.min(_present(c)).alias(f"lo_{c}") for c in numeric],
         *[F.max(_present(c)).alias(f"hi_{c}") for c in numeric],
     )
-    parts = []
+    # All numeric ranges come from one scan, as one row each.
+    ranges = [
+        F.struct(
+            F.lit(c).alias("column_name"),
+            F.col(f"lo_{c}").cast("double").alias("min_value"),
+            F.col(f"hi_{c}").cast("double").alias("max_value"),
+            F.lit(None).cast("array<string>").alias("distinct_values"),
+        )
+        for c in numeric
+    ]
+    out = wide.select(F.inline(F.array(*ranges)))
     for c in fields:
-        if c in numeric:
-            parts.append(
-                wide.select(
-                    F.lit(c).alias("column_name"),
-                    F.col(f"lo_{c}").alias("min_value"),
-                    F.col(f"hi_{c}").alias("max_value"),
-                    F.lit(None).cast("array<string>").alias("distinct_values"),
-                )
-            )
-        else:
+        if c not in numeric:
             spellings = records.filter(F.col(c).isNotNull()).select(c).distinct()
-            parts.append(
+            out = out.unionByName(
                 spellings.agg(F.array_sort(F.collect_list(c)).alias("distinct_values")).select(
                     F.lit(c).alias("column_name"),
                     F.lit(None).cast("double").alias("min_value"),
@@ -144,9 +145,6 @@ def value_ranges(records: DataFrame, fields: list[str] = spec.RECORD_FIELDS) ->
                     "distinct_values",
                 )
             )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
     return out
 
 
