@@ -1,27 +1,56 @@
 """Texts as flat byte arrays: word positions and word hashes for a whole Arrow batch at once.
 
-Operators that look at every word of every text run inside ``mapInArrow``.  They
+Operators that look at every word of every text run inside ``map_texts``.  They
 work on short runs of rows, so the arrays of one run stay small whatever the
 batch size; only a single text longer than the limit makes a longer run.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
-RUN_BYTES = 2_000_000
+from hepalens.llm.worker_models import release_models
+
+RUN_BYTES = 500_000
 RUN_ROWS = 2_000
 
+#: Spark limits batches to 10,000 rows by default, which is much memory for long texts.
+BATCH_BYTES_CONF, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+
 WHITE_SPACE = bytes([0x20, *range(0x09, 0x0E)])
 
 _ODD_BASE = 0x9E3779B97F4A7C15
 _powers = {"forward": np.ones(1, np.uint64), "inverse": np.ones(1, np.uint64)}
 
 
+def map_texts(
+    rows: DataFrame,
+    step: Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    schema,
+    keeps_model: bool = False,
+) -> DataFrame:
+    """``mapInArrow`` in little memory, whatever the length of the texts.
+
+    Batches are limited to 4 MB, unless the session names a limit of its own.
+    Only steps with ``keeps_model`` find the model that an earlier task left in
+    their worker; for others it is given up.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(BATCH_BYTES_CONF, None) is None:
+        settings.set(BATCH_BYTES_CONF, BATCH_BYTES)
+
+    def without_model(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_models()
+        yield from step(batches)
+
+    return rows.mapInArrow(step if keeps_model else without_model, schema)
+
+
 def byte_class(members: bytes) -> np.ndarray:
     """A lookup of 256 booleans, true for the given bytes."""
     table = np.zeros(256, bool)

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hepalens.llm.arrays import byte_class, short_runs, text_bytes
+from hepalens.llm.arrays import byte_class, map_texts, short_runs, text_bytes
 from hepalens.llm.samples import per_language_sample
 from hepalens.workspace import checkpointed
 
@@ -112,7 +112,7 @@ def fit_languages(labelled: DataFrame, rows: int = FIT_ROWS, centroids: int = CE
 
     # The sample and what comes of it are bounded by the number of languages.
     sample = checkpointed(
-        per_language_sample(labelled, rows).select("text", "lang").mapInArrow(count, "lang string, counts binary")
+        map_texts(per_language_sample(labelled, rows).select("text", "lang"), count, "lang string, counts binary")
     )
     held = sample.groupBy("lang").applyInArrow(spread, "texts long, held binary").collect()
     texts = sum(x["texts"] for x in held)
@@ -149,7 +149,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
             )
 
     schema = "doc_id long, lang_pred string, score double, rejected boolean"
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(identify, schema)
+    return map_texts(docs.select(F.col("doc_id").cast("long"), "text"), identify, schema)
 
 
 def keep_known_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -160,7 +160,7 @@ def keep_known_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         for run in short_runs(batches, "text"):
             yield run.filter(pa.array(shared.value.predict(run["text"])[1] >= LEAST_COSINE))
 
-    return docs.mapInArrow(keep, docs.schema)
+    return map_texts(docs, keep, docs.schema)
 
 
 def is_held_out():

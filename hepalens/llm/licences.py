@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hepalens.llm.arrays import short_runs
+from hepalens.llm.arrays import map_texts, short_runs
 
 NOTICES = {
     "gnu general public license": "gpl",
@@ -213,7 +213,7 @@ def scan_licences(docs: DataFrame, notices: dict[str, str] | None = None) -> Dat
                 names=[part.split()[0] for part in SCAN.split(",")],
             )
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(scan, SCAN)
+    return map_texts(docs.select(F.col("doc_id").cast("long"), "text"), scan, SCAN)
 
 
 def document_licences(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from hepalens.llm.arrays import (
     distinct_sorted,
     hash_table,
+    map_texts,
     mix,
     short_runs,
     signed,
@@ -137,7 +138,7 @@ def _sketches(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
             )
 
     schema = "doc_id long, n_shingles long, node binary, subtrees array<long>"
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(sketch, schema)
+    return map_texts(docs.select(F.col("doc_id").cast("long"), "text"), sketch, schema)
 
 
 def _digest(ngrams: np.ndarray) -> bytes | None:
@@ -159,7 +160,7 @@ def _sets_of(docs: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
     texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), no_id).alias("doc_id"), "text")
     wanted = nodes.select(F.coalesce("doc_id", no_id).alias("wanted")).distinct()
     found = join_small(texts, wanted, [("doc_id", "wanted")], how="left_semi").select("text")
-    found = found.mapInArrow(read, "node binary, ngrams binary").where("node is not null")
+    found = map_texts(found, read, "node binary, ngrams binary").where("node is not null")
     return found.groupBy("node").agg(F.first("ngrams").alias("ngrams"))
 
 

@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hepalens.llm.arrays import short_runs
+from hepalens.llm.arrays import map_texts, short_runs
 from hepalens.llm.token_ids import encoder, tokenizer_json
 
 MAX_LENGTH = 1024
@@ -71,7 +71,7 @@ def pack_documents(docs: DataFrame, definition: str, end_id: int, max_length: in
             )
             sequence += len(lengths)
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(pack, PIECES)
+    return map_texts(docs.select(F.col("doc_id").cast("long"), "text"), pack, PIECES, keeps_model=True)
 
 
 def packed_pieces(pieces: DataFrame) -> DataFrame:

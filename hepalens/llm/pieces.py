@@ -17,8 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hepalens.llm.arrays import byte_class, distinct_sorted, short_runs, text_bytes, word_positions
+from hepalens.llm.arrays import byte_class, distinct_sorted, map_texts, short_runs, text_bytes, word_positions
 from hepalens.llm.word_memory import WordMemory
+from hepalens.llm.worker_models import worker_model
 
 MODEL_FILE = "piece_bpe_32k.model"
 MARK = "▁"
@@ -189,15 +190,9 @@ class PieceCoder:
         return text[text.startswith(b" ") :].decode("utf-8", "replace")
 
 
-_coders: dict[int, PieceCoder] = {}
-
-
 def piece_coder(model: bytes) -> PieceCoder:
     """This worker's coder, kept between tasks."""
-    if (key := hash(model)) not in _coders:
-        _coders.clear()
-        _coders[key] = PieceCoder(model)
-    return _coders[key]
+    return worker_model(("pieces", hash(model)), lambda: PieceCoder(model))
 
 
 def encode_pieces(docs: DataFrame, model: bytes) -> DataFrame:
@@ -222,7 +217,7 @@ def encode_pieces(docs: DataFrame, model: bytes) -> DataFrame:
             )
 
     schema = "doc_id long, n_pieces long, ids array<int>, restored boolean"
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, schema)
+    return map_texts(docs.select(F.col("doc_id").cast("long"), "text"), encode, schema, keeps_model=True)
 
 
 def decode_pieces(encoded: DataFrame, model: bytes) -> DataFrame:
@@ -237,7 +232,8 @@ def decode_pieces(encoded: DataFrame, model: bytes) -> DataFrame:
                 texts = [coder.decode(ids or []) for ids in run["ids"].to_pylist()]
                 yield pa.RecordBatch.from_arrays([run["doc_id"], pa.array(texts, pa.string())], names=["doc_id", "text"])
 
-    return encoded.select(F.col("doc_id").cast("long"), "ids").mapInArrow(decode, "doc_id long, text string")
+    ids = encoded.select(F.col("doc_id").cast("long"), "ids")
+    return map_texts(ids, decode, "doc_id long, text string", keeps_model=True)
 
 
 def model_bytes(folder: str | None = None, name: str = MODEL_FILE) -> bytes:

@@ -21,6 +21,7 @@ from hepalens.llm.arrays import (
     WHITE_SPACE,
     byte_class,
     hash_table,
+    map_texts,
     mix,
     short_runs,
     text_bytes,
@@ -214,7 +215,7 @@ def rate_quality(docs: DataFrame, references: References) -> DataFrame:
             found |= judge(found, shared.value)
             yield pa.RecordBatch.from_arrays([run["doc_id"], *(pa.array(found[x]) for x in names[1:])], names=names)
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(rate, QUALITY)
+    return map_texts(docs.select(F.col("doc_id").cast("long"), "text"), rate, QUALITY)
 
 
 def keep_good_documents(docs: DataFrame, references: References) -> DataFrame:
@@ -226,7 +227,7 @@ def keep_good_documents(docs: DataFrame, references: References) -> DataFrame:
             found = measure(run["text"], shared.value.words)
             yield run.filter(pa.array(judge(found, shared.value)["kept"]))
 
-    return docs.mapInArrow(keep, docs.schema)
+    return map_texts(docs, keep, docs.schema)
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:

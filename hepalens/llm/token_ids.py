@@ -14,6 +14,7 @@ import pyarrow.compute as pc
 
 from hepalens.llm.arrays import byte_class, distinct_sorted, text_bytes, word_positions
 from hepalens.llm.word_memory import WordMemory
+from hepalens.llm.worker_models import worker_model
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
@@ -109,13 +110,6 @@ class TextEncoder:
         return ids.astype(np.uint32), of_text
 
 
-_encoders: dict[tuple[int, int], TextEncoder] = {}
-
-
 def encoder(definition: str, end_id: int) -> TextEncoder:
     """This worker's encoder, kept between tasks."""
-    key = (hash(definition), end_id)
-    if key not in _encoders:
-        _encoders.clear()
-        _encoders[key] = TextEncoder(definition, end_id)
-    return _encoders[key]
+    return worker_model(("text", hash(definition), end_id), lambda: TextEncoder(definition, end_id))

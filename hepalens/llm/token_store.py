@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hepalens.llm.arrays import short_runs
+from hepalens.llm.arrays import map_texts, short_runs
 from hepalens.llm.token_ids import encoder, tokenizer_json, vocabulary_size
 from hepalens.workspace import fresh_dir
 
@@ -76,7 +76,7 @@ def write_token_store(docs: DataFrame, path: str, definition: str, end_id: int)
                 row, block = end, block + 1
 
     ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    ordered.mapInArrow(pack, BLOCKS).write.parquet(path)
+    map_texts(ordered, pack, BLOCKS, keeps_model=True).write.parquet(path)
 
 
 def read_token_store(spark: SparkSession, path: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Encoders against the public libraries, and exact round trips."""
 
+import functools
 import itertools
 import math
 import random
@@ -14,10 +15,15 @@ from tokenizers import Tokenizer
 from hepalens.llm import packing, pieces, token_ids, token_store
 
 
-def expected_ids(definition, text, end_id):
+@functools.cache
+def library_tokenizer(definition):
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = True
-    return [*tokenizer.encode(text or "", add_special_tokens=False).ids, end_id]
+    return tokenizer
+
+
+def expected_ids(definition, text, end_id):
+    return [*library_tokenizer(definition).encode(text or "", add_special_tokens=False).ids, end_id]
 
 
 def test_text_encoder_equals_the_library(definition):
