@@ -84,6 +84,11 @@ def publish_records_as_messages(spark: SparkSession, tables_dir: str) -> DataFra
     return read_envelopes(spark, path).select("key", "value")
 
 
+def publish_records_to_topic(spark: SparkSession, tables_dir: str, bootstrap_servers: str, topic: str) -> None:
+    """Publish every record as a JSON message to a Kafka topic."""
+    M.publish_to_kafka(M.serialize_records(_records(spark, tables_dir)), bootstrap_servers, topic)
+
+
 # Reference SQL (DuckDB dialect) stating what each job returns, over tables
 # registered under their own names.  Tests compare the jobs with them.
 

@@ -12,7 +12,7 @@ from hepalens.operators import cohorts, messages
 from hepalens.plans import model as M
 from hepalens.sinks import jdbc
 from hepalens.sources.messages import read_envelope_stream, read_envelopes
-from hepalens.streaming import kpis, recent, scoring
+from hepalens.streaming import jobs, kpis, recent, scoring
 from hepalens.streaming.jobs import run_until_caught_up
 
 
@@ -67,6 +67,27 @@ def test_scoring_stream_matches_batch_across_a_restart(spark, small_model, scrat
     assert audit.count() == delivered.count()
 
 
+def test_a_topic_is_scored_into_a_database_with_credentials(spark, small_model, scratch_dir, monkeypatch):
+    """Envelope files stand in for the broker; user and password are made up."""
+    asked = []
+
+    def topic_stream(session, servers, topic, starting_offsets):
+        asked.append((servers, topic, starting_offsets))
+        return read_envelope_stream(session, f"{scratch_dir}/landing")
+
+    land(f"{tables_dir('sf0.001')}/lab_messages.parquet", f"{scratch_dir}/landing", 1)
+    monkeypatch.setattr(jobs, "read_kafka_stream", topic_stream)
+    monkeypatch.setattr(jobs, "saved_winner", lambda *_: small_model)
+    url, login = jdbc.derby_url(f"{scratch_dir}/db"), {"user": "clinic", "password": "made-up"}
+    for _ in range(2):
+        run_until_caught_up(jobs.score_topic(spark, scratch_dir, "broker:9092", "panels", url, jdbc_properties=login))
+    assert asked == [("broker:9092", "panels", "earliest")] * 2
+    expected = scoring.score_envelopes(read_envelopes(spark, f"{scratch_dir}/landing"), small_model)
+    # The table belongs to the user who logged in.
+    stored = jdbc.read_table(spark, url, "CLINIC.scored_messages")
+    assert rows_of(stored.select(*scoring.SCORED_MESSAGE_COLUMNS)) == rows_of(expected)
+
+
 def test_replayed_batch_adds_nothing(spark, small_model, scratch_dir):
     envelopes = read_envelopes(spark, f"{tables_dir('sf0.001')}/lab_messages.parquet")
     dest = destinations(f"{scratch_dir}/out")
