@@ -103,6 +103,15 @@ def test_languages_of_held_out_documents(spark):
     assert found.where("lang = lang_pred").count() >= 0.98 * found.count()
 
 
+def test_documents_in_an_unlearned_language_are_rejected(spark):
+    docs = spark.read.parquet(f"{tables_dir('sf0.1')}/documents.parquet")
+    for unlearned in ("de", "en", "es", "fr"):
+        model = languages.fit_languages(docs.where(~languages.is_held_out() & (F.col("lang") != unlearned)))
+        found = languages.identify_languages(docs.where(languages.is_held_out()), model).join(docs.select("doc_id", "lang"), "doc_id")
+        shares = {r.other: r.share for r in found.groupBy((F.col("lang") == unlearned).alias("other")).agg(F.avg(F.col("rejected").cast("int")).alias("share")).collect()}
+        assert shares[True] >= 0.95 and shares[False] <= 0.02, (unlearned, shares)
+
+
 def test_odd_texts_have_a_defined_language(odd_docs):
     found = {r.doc_id: r for r in languages.identify_languages(odd_docs, languages.fit_languages(odd_docs)).collect()}
     assert {k for k, r in found.items() if r.lang_pred == "und"} == {0, 1, 2, 3}
