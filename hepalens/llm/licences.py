@@ -25,6 +25,26 @@ NOTICES = {
     "mit license": "mit",
 }
 
+#: Notices that add labels and certainty but are not counted or located.
+OTHER_NOTICES = {
+    "all rights reserved": "reserved",
+    "bsd 2 clause": "bsd",
+    "bsd 3 clause": "bsd",
+    "bsd license": "bsd",
+    "redistribution and use in source and binary forms": "bsd",
+    "cc0": "cc0",
+    "creative commons zero": "cc0",
+    "creative commons attribution": "cc-by",
+    "creative commons license": "cc",
+    "gnu affero general public license": "agpl",
+    "gnu lesser general public license": "lgpl",
+    "gnu library general public license": "lgpl",
+    "isc license": "isc",
+    "mozilla public license": "mpl",
+    "permission is hereby granted free of charge to any person obtaining a copy": "mit",
+    "this is free and unencumbered software released into the public domain": "unlicense",
+}
+
 #: The tag of an SPDX line as it reads between word separators.
 TAG = "spdx license identifier"
 _TAGGED = re.compile(r"SPDX-License-Identifier:[ \t]*([^\r\n]*)", re.IGNORECASE)
@@ -127,18 +147,19 @@ class Finding:
     n_words: int = 0
     starts: list[int] = field(default_factory=list)
     notices: set[str] = field(default_factory=set)
+    others: set[str] = field(default_factory=set)
     tagged: set[str] = field(default_factory=set)
     permissive: bool | None = None
     score: float = 0.0
 
 
 class LicenceScanner:
-    """Finds ``notices`` (phrase to label) and SPDX tags."""
+    """Finds ``notices`` (phrase to label), those of ``OTHER_NOTICES``, and SPDX tags."""
 
     def __init__(self, notices: dict[str, str]):
         self.automaton = ahocorasick.Automaton()
-        for phrase, label in {**notices, TAG: None}.items():
-            self.automaton.add_word(f" {phrase} ", (len(phrase) + 1, label))
+        for phrase, label in {**OTHER_NOTICES, **notices, TAG: None}.items():
+            self.automaton.add_word(f" {phrase} ", (len(phrase) + 1, label, phrase in notices))
         self.automaton.make_automaton()
 
     def scan(self, text: str | None) -> Finding:
@@ -146,10 +167,13 @@ class LicenceScanner:
         found, counted, at = Finding(len(words)), 0, 0
         flat = f" {b' '.join(words).decode()} "
         doubt, has_tag = 1.0, False
-        for end, (length, label) in self.automaton.iter(flat):
+        for end, (length, label, located) in self.automaton.iter(flat):
             if label is None:
                 has_tag = True
                 continue
+            if not located:
+                found.others.add(label)
+                continue
             first = end - length
             if first >= at:
                 counted += flat.count(" ", at, first)
@@ -159,7 +183,7 @@ class LicenceScanner:
                 word = flat.count(" ", 0, first)
             found.starts.append(word)
             found.notices.add(label)
-        doubt *= (1 - PHRASE_WEIGHT) ** len(found.notices)
+        doubt *= (1 - PHRASE_WEIGHT) ** len(found.notices | found.others)
         if has_tag:
             doubt *= self._read_tags(text, found)
         found.score = 1 - doubt
@@ -187,8 +211,9 @@ SCAN = """doc_id long, n_words long, n_base long, first_word long, last_word lon
 def scan_licences(docs: DataFrame, notices: dict[str, str] | None = None) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text) with the licences it names.
 
-    ``base_labels`` come from notice phrases, ``labels`` from tags as well; both
-    are distinct, sorted and joined by commas.  ``permissive`` says whether the
+    ``n_base``, ``first_word``, ``last_word`` and ``base_labels`` tell of ``notices``,
+    ``labels`` of ``OTHER_NOTICES`` and tags as well; labels are distinct, sorted and
+    joined by commas.  ``permissive`` says whether the
     expressions of all tags allow free reuse; it is null without a readable tag.
     A null text counts as empty: no words, empty labels, score 0.
     """
@@ -206,7 +231,7 @@ def scan_licences(docs: DataFrame, notices: dict[str, str] | None = None) -> Dat
                     pa.array([min(x.starts, default=None) for x in found], pa.int64()),
                     pa.array([max(x.starts, default=None) for x in found], pa.int64()),
                     pa.array([",".join(sorted(x.notices)) for x in found], pa.string()),
-                    pa.array([",".join(sorted(x.notices | x.tagged)) for x in found], pa.string()),
+                    pa.array([",".join(sorted(x.notices | x.others | x.tagged)) for x in found], pa.string()),
                     pa.array([x.score for x in found], pa.float64()),
                     pa.array([x.permissive for x in found], pa.bool_()),
                 ],

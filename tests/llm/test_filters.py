@@ -42,6 +42,23 @@ def test_licence_scan(spark):
     assert rows[0].score == 0 and all(0 <= r.score <= 1 for r in rows)
 
 
+def test_licence_notices_that_only_add_labels():
+    scanner = licences.LicenceScanner(licences.NOTICES)
+    # Notices made up for the test.
+    for text, label in {
+        "(c) 2020 A. Body. All rights reserved.": "reserved",
+        "Under the Mozilla Public License, v. 2.0": "mpl",
+        "GNU Lesser General Public License": "lgpl",
+        "Creative Commons Attribution 4.0": "cc-by",
+        "the BSD 3-Clause terms": "bsd",
+        "CC0 1.0 Universal": "cc0",
+    }.items():
+        found = scanner.scan(text)
+        assert found.others == {label} and not found.notices and not found.starts and found.score > 0
+    both = scanner.scan("All rights reserved. MIT License")
+    assert (both.starts, both.notices, both.others) == ([3], {"mit"}, {"reserved"})
+
+
 def test_url_rules_and_model(spark):
     # Addresses made up for the test.
     cases = {
