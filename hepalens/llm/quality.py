@@ -3,7 +3,9 @@
 A document is described by two histograms: classes of characters, and common
 words.  Each language has a reference of both.  A document whose Jensen-Shannon
 distance to the nearest reference is large, or that is too short or repeats
-itself, is dropped.
+itself, is dropped.  So is one with few common words: how many there are and how
+they are distributed is judged apart, since a text without any is no closer to or
+farther from one language than another.
 """
 
 from __future__ import annotations
@@ -37,10 +39,15 @@ COMMON_WORDS = 40
 
 LEAST_WORDS = 50
 
-#: Greatest distances (0 to 1) to the nearest reference, set well above those of documents that people
-#: labelled as good. Word counts of shorter texts say too little.
+#: Greatest distance (0 to 1) to the nearest reference, set well above those of documents that people labelled as good.
 MOST_CLASS_DISTANCE = 0.3
-MOST_WORD_DISTANCE = 0.5
+
+#: The same among common words, by the least number of common words that it holds for: few words are never
+#: distributed like many. Documents labelled as good reach 0.774, 0.720, 0.582 and 0.370.
+MOST_WORD_DISTANCE = {0: 0.78, 16: 0.75, 48: 0.65, 128: 0.5}
+
+#: Least share of common words, as a part of the reference's. Documents labelled as good have 0.46 or more.
+LEAST_COMMON = 0.4
 LEAST_WORDS_TO_COMPARE = 100
 
 SYMBOLS = b"#*$%&|<>"
@@ -89,6 +96,24 @@ def divergence(rows: np.ndarray, references: np.ndarray) -> np.ndarray:
     return nearest
 
 
+def has_common_words(common: np.ndarray, references: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each text has common words about as often and in such shares as some reference, and its distance.
+
+    The last column of both counts all other words.
+    """
+    counts = common[:, :-1].sum(axis=1)
+    share = counts / np.maximum(common.sum(axis=1), 1)
+    steps = np.searchsorted(list(MOST_WORD_DISTANCE), counts, side="right") - 1
+    limit = np.array(list(MOST_WORD_DISTANCE.values()))[steps]
+    within = shares(common[:, :-1])
+    usual, nearest = np.zeros(len(common), bool), np.ones(len(common))
+    for reference in references:
+        distance = divergence(within, shares_of_sums(reference[None, :-1]))
+        usual |= (distance <= limit) & (share >= LEAST_COMMON * reference[:-1].sum())
+        nearest = np.minimum(nearest, distance)
+    return usual, nearest
+
+
 def repeated_lines(text: str | None) -> int:
     """Lines with a word that equal an earlier line."""
     if not text or "\n" not in text:
@@ -150,9 +175,9 @@ def judge(found: dict[str, np.ndarray], references: References) -> dict[str, np.
     """Distances to the references and the verdict."""
     failed = fails_base(found)
     of_classes = divergence(shares(found["classes"]), references.classes)
-    of_words = divergence(shares(found["common"]), references.common)
+    usual, of_words = has_common_words(found["common"], references.common)
     unlike = of_classes > MOST_CLASS_DISTANCE
-    unlike |= (of_words > MOST_WORD_DISTANCE) & (found["n_words"] >= LEAST_WORDS_TO_COMPARE)
+    unlike |= ~usual & (found["n_words"] >= LEAST_WORDS_TO_COMPARE)
     if not len(references.classes):
         unlike[:] = False
     return {"base_failed": failed, "class_distance": of_classes, "word_distance": of_words, "kept": ~failed & ~unlike}

@@ -113,6 +113,16 @@ def test_quality_agrees_with_labels(spark):
     assert bad.where("not kept").count() >= 0.7 * bad.count()
 
 
+def test_texts_without_common_words_are_dropped(spark):
+    docs = spark.read.parquet(f"{tables_dir('sf0.1')}/documents.parquet")
+    # Rare words in random order, made up for the test from words that the documents hold once.
+    words = docs.where("lang = 'en'").select(F.explode(F.split("text", r"\s+")).alias("word")).groupBy("word").count()
+    rare = [r.word for r in words.where("count = 1 and word rlike '^[a-z]{4,12}$'").orderBy(F.xxhash64("word")).limit(300).collect()]
+    salad = spark.createDataFrame([(1, " ".join(rare))], "doc_id long, text string")
+    row = quality.rate_quality(salad, quality.fit_references(docs)).first()
+    assert row.n_words == 300 and not row.base_failed and not row.kept
+
+
 def test_languages_of_held_out_documents(spark):
     tables = tables_dir("sf0.1")
     docs = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "lang")
