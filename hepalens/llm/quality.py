@@ -48,7 +48,6 @@ MOST_WORD_DISTANCE = {0: 0.78, 16: 0.75, 48: 0.65, 128: 0.5}
 
 #: Least share of common words, as a part of the reference's. Documents labelled as good have 0.46 or more.
 LEAST_COMMON = 0.4
-LEAST_WORDS_TO_COMPARE = 100
 
 SYMBOLS = b"#*$%&|<>"
 CLASSES = [
@@ -176,8 +175,7 @@ def judge(found: dict[str, np.ndarray], references: References) -> dict[str, np.
     failed = fails_base(found)
     of_classes = divergence(shares(found["classes"]), references.classes)
     usual, of_words = has_common_words(found["common"], references.common)
-    unlike = of_classes > MOST_CLASS_DISTANCE
-    unlike |= ~usual & (found["n_words"] >= LEAST_WORDS_TO_COMPARE)
+    unlike = (of_classes > MOST_CLASS_DISTANCE) | ~usual
     if not len(references.classes):
         unlike[:] = False
     return {"base_failed": failed, "class_distance": of_classes, "word_distance": of_words, "kept": ~failed & ~unlike}

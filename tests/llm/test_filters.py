@@ -109,6 +109,8 @@ def test_quality_agrees_with_labels(spark):
     rated = quality.document_quality(spark, tables).join(spark.read.parquet(f"{tables}/labels.parquet"), "doc_id")
     good = rated.where("quality = 1 and not base_failed")
     assert good.where("kept").count() >= 0.995 * good.count()
+    short = rated.where("quality = 0 and not base_failed and n_words < 100")
+    assert short.where("not kept").count() >= 0.9 * short.count() > 0
     bad = rated.where("quality = 0")
     assert bad.where("not kept").count() >= 0.7 * bad.count()
 
