@@ -150,9 +150,13 @@ def decision_tree(depth: int = 30, seed: int = 42) -> DecisionTreeClassifier:
     )
 
 
-def fit_candidate(train: DataFrame, estimator) -> PipelineModel:
-    """Preprocessing fitted on the training rows, then the classifier, as one model."""
-    return Pipeline(stages=preprocessing_stages() + [estimator]).fit(train)
+def fit_candidate(rows: DataFrame, estimator, prep: PipelineModel | None = None) -> PipelineModel:
+    """Preprocessing, then the classifier fitted on ``rows``, as one model.
+
+    ``prep`` is preprocessing fitted on more rows than the classifier can take.
+    """
+    prep = prep or fit_preprocessing(rows)
+    return PipelineModel(stages=[*prep.stages, estimator.fit(prep.transform(rows))])
 
 
 def split_accuracies(model: PipelineModel, train: DataFrame, test: DataFrame) -> dict:

@@ -75,10 +75,12 @@ def _evaluate(spark: SparkSession, tables_dir: str, chosen: list[M.Candidate]) -
     records = _records(spark, tables_dir)
     excluded = records.filter(F.col("Result").isNull() | ~F.col("Result").isin(1, 2)).count()
     train, test = M.persisted_splits(records)
+    # Fill values and scaling cover all training rows; only classifiers are bound to fewer.
+    prep = M.fit_preprocessing(train)
     sample = M.fitting_rows(train)
 
     def fit_and_score(cand: M.Candidate) -> tuple[dict, object]:
-        model = M.fit_candidate(sample, cand.estimator)
+        model = M.fit_candidate(sample, cand.estimator, prep)
         acc = M.split_accuracies(model, train, test)
         return {"position": cand.position, "model": cand.name, "excluded_labels": excluded, **acc}, model
 

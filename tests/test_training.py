@@ -1,5 +1,7 @@
 """Trained candidates: better than the majority class, logistic close to the exact fit, winner saved whole."""
 
+from functools import partial
+
 import numpy as np
 import pytest
 from pyspark.ml.functions import vector_to_array
@@ -39,6 +41,15 @@ def test_candidates_beat_the_majority_class(spark, compared):
     assert best[0].test_accuracy == max(r.test_accuracy for r in rows.values())
 
 
+def test_fill_values_cover_all_training_rows(spark, monkeypatch):
+    folder = tables_dir("sf0.01")
+    monkeypatch.setattr(M, "fitting_rows", partial(M.fitting_rows, most=100))
+    _, fitted = training._evaluate(spark, folder, [M.Candidate(0, "DecisionTree", M.decision_tree(3))])
+    train, _ = M.split(M.labelled(spark.read.parquet(f"{folder}/lab_results.parquet")))
+    mean = train.agg(F.avg(F.nanvl(F.col("Total_Bilirubin").cast("double"), F.lit(None)))).first()[0]
+    assert fitted["DecisionTree"].stages[0].surrogateDF.first()["Total_Bilirubin"] == pytest.approx(mean)
+
+
 def test_saved_winner_scores_consistently(spark, compared):
     folder, _ = compared
     model = training.saved_winner(spark, folder)
