@@ -10,13 +10,13 @@ farther from one language than another.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hepalens.llm.arrays import (
@@ -31,10 +31,8 @@ from hepalens.llm.arrays import (
     word_hashes,
     word_positions,
 )
-from hepalens.llm.samples import per_language_sample
 
-#: Documents of each language that the references are fitted on, and the common words taken from them.
-FIT_ROWS = 600
+#: The most frequent words of each language count as common.
 COMMON_WORDS = 40
 
 LEAST_WORDS = 50
@@ -181,37 +179,47 @@ def judge(found: dict[str, np.ndarray], references: References) -> dict[str, np.
     return {"base_failed": failed, "class_distance": of_classes, "word_distance": of_words, "kept": ~failed & ~unlike}
 
 
-def fit_references(docs: DataFrame, rows: int = FIT_ROWS) -> References:
-    """References of every ``lang`` from about ``rows`` of its documents that pass the base rules."""
-
-    def top_words(table: pa.Table) -> pa.Table:
-        column = table["text"].combine_chunks()
-        column = column if isinstance(column, pa.Array) else pa.array([], pa.string())
-        good = column.filter(pa.array(~fails_base(measure(column, np.empty(0, np.uint64)))))
-        counts = Counter(word for text in good.to_pylist() for word in text.split())
-        top = [word for word, _ in sorted(counts.items(), key=lambda x: (-x[1], x[0]))[:COMMON_WORDS]]
-        return pa.table({"word": pa.array(top, pa.string())})
-
-    def histograms(table: pa.Table) -> pa.Table:
-        found = measure(table["text"].combine_chunks(), hashes)
-        good = ~fails_base(found)
-        return pa.table(
-            {
-                "classes": pa.array([shares(found["classes"][good]).sum(axis=0)], pa.list_(pa.float64())),
-                "common": pa.array([shares(found["common"][good]).sum(axis=0)], pa.list_(pa.float64())),
-            }
-        )
-
-    # A group holds about ``rows`` documents, and each language returns a few short rows.
-    sample = per_language_sample(docs, rows).select("text", "lang")
-    words = sorted({x["word"] for x in sample.groupBy("lang").applyInArrow(top_words, "word string").collect()})
-    raw, bounds = text_bytes(pa.array(words, pa.string()))
-    hashes = np.sort(word_hashes(raw, bounds[:-1], bounds[1:], _TABLE))
-    schema = "classes array<double>, common array<double>"
-    found = [x for x in sample.groupBy("lang").applyInArrow(histograms, schema).collect() if sum(x["classes"]) > 0]
-    classes = np.array([x["classes"] for x in found]).reshape(len(found), len(CLASSES) + 1)
-    common = np.array([x["common"] for x in found]).reshape(len(found), len(hashes) + 1)
-    return References(hashes, shares_of_sums(classes), shares_of_sums(common))
+def count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each word (its hash) stands in the texts of each ``lang`` that pass the base rules."""
+    for run in short_runs(batches, "text"):
+        good = run.filter(pa.array(~fails_base(measure(run["text"], np.empty(0, np.uint64)))))
+        for lang in good["lang"].unique():
+            raw, bounds = text_bytes(good.filter(pc.equal(good["lang"], lang))["text"])
+            starts, ends, _ = word_positions(raw, bounds)
+            words, times = np.unique(word_hashes(raw, starts, ends, _TABLE), return_counts=True)
+            columns = [pa.repeat(lang, len(words)), pa.array(words.view(np.int64)), pa.array(times, pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, names=["lang", "word", "times"])
+
+
+def fit_references(docs: DataFrame) -> References:
+    """References of every ``lang`` from all of its documents that pass the base rules."""
+    labelled = docs.where("lang is not null and text is not null").select("text", "lang")
+    counts = map_texts(labelled, count_words, "lang string, word long, times long")
+    counts = counts.groupBy("lang", "word").agg(F.sum("times").alias("times"))
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("times"), "word"))
+    top = counts.withColumn("rank", rank).where(F.col("rank") <= COMMON_WORDS).select("word").distinct().collect()
+    hashes = np.sort(np.array([x["word"] for x in top], np.int64).view(np.uint64))
+
+    def histograms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[str, np.ndarray] = {}
+        for run in short_runs(batches, "text"):
+            found = measure(run["text"], hashes)
+            bins = np.hstack([shares(found["classes"]), shares(found["common"])])
+            good = ~fails_base(found)
+            for lang in run["lang"].unique():
+                of_lang = pc.equal(run["lang"], lang).to_numpy(zero_copy_only=False)
+                sums[lang.as_py()] = sums.get(lang.as_py(), 0) + bins[good & of_lang].sum(axis=0)
+        columns = [pa.array(list(sums), pa.string()), pa.array(list(sums.values()), pa.list_(pa.float64()))]
+        yield pa.RecordBatch.from_arrays(columns, names=["lang", "bins"])
+
+    # One short row per language and task, and then one per language and bin.
+    bins = map_texts(labelled, histograms, "lang string, bins array<double>").select("lang", F.posexplode("bins").alias("bin", "part"))
+    kinds = len(CLASSES) + 1
+    found: dict[str, np.ndarray] = {}
+    for x in bins.groupBy("lang", "bin").agg(F.sum("part").alias("total")).collect():
+        found.setdefault(x["lang"], np.zeros(kinds + len(hashes) + 1))[x["bin"]] = x["total"]
+    rows = np.array([found[lang] for lang in sorted(found) if found[lang].any()]).reshape(-1, kinds + len(hashes) + 1)
+    return References(hashes, shares_of_sums(rows[:, :kinds]), shares_of_sums(rows[:, kinds:]))
 
 
 def shares_of_sums(rows: np.ndarray) -> np.ndarray:

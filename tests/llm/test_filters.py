@@ -115,6 +115,16 @@ def test_quality_agrees_with_labels(spark):
     assert bad.where("not kept").count() >= 0.7 * bad.count()
 
 
+def test_references_cover_all_documents(spark):
+    docs = spark.read.parquet(f"{tables_dir('sf0.1')}/documents.parquet").where("lang = 'de'")
+    references = quality.fit_references(docs)
+    found = quality.measure(docs.select("text").toArrow()["text"].combine_chunks(), references.words)
+    good = ~quality.fails_base(found)
+    assert good.sum() > 1000 and len(references.words) == quality.COMMON_WORDS
+    assert references.classes[0] == pytest.approx(quality.shares(found["classes"][good]).mean(axis=0))
+    assert references.common[0] == pytest.approx(quality.shares(found["common"][good]).mean(axis=0))
+
+
 def test_texts_without_common_words_are_dropped(spark):
     docs = spark.read.parquet(f"{tables_dir('sf0.1')}/documents.parquet")
     # Rare words in random order, made up for the test from words that the documents hold once.
