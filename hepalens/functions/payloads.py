@@ -63,25 +63,37 @@ def _parse_schema(schema: T.StructType) -> T.StructType:
     )
 
 
+#: Key of the object that follows a payload while it is parsed.
+_END = "$end"
+
+
 def parse_record(text: str | Column, schema: T.StructType = spec.RECORD_SCHEMA) -> Column:
     """JSON object → record struct (text fields still as VARIANT; see ``record_columns``).
 
     Names match case-sensitively, extra keys are ignored, and a value of the
-    wrong JSON type nulls only its own field.  Text that is not a JSON object
-    gives a struct of nulls (or null, which flattens the same way).
+    wrong JSON type nulls only its own field.  Text that is not exactly one JSON
+    object gives null.
+
+    The parser stops at the end of the first value, so the text is read as the
+    first of two elements.  The second holds a hash of the text: it is only found
+    there if the text neither ends the array nor adds elements of its own.
     """
-    return _only_element(text, _parse_schema(schema))
+    t = _col(text)
+    mark = F.xxhash64(t)
+    element = T.StructType([*_parse_schema(schema).fields, T.StructField(_END, T.LongType())])
+    array = F.concat(F.lit("["), t, F.lit(f',{{"{_END}":'), mark.cast("string"), F.lit("}]"))
+    parsed = F.from_json(array, T.ArrayType(element), STRICT_JSON)
 
+    def first_of_two(values: Column) -> Column:
+        return F.when((F.size(values) == 2) & (F.get(values, 1)[_END] == mark), F.get(values, 0))
 
-def _only_element(text: str | Column, kind: T.DataType) -> Column:
-    """The text parsed as one JSON value of ``kind``; null if anything else stands before or after it."""
-    values = F.from_json(F.concat(F.lit("["), _col(text), F.lit("]")), T.ArrayType(kind), STRICT_JSON)
-    return F.when(F.size(values) == 1, F.get(values, 0))
+    # Naming the parsed array in a lambda makes Spark parse each text once.
+    return F.get(F.transform(F.array(parsed), first_of_two), 0)
 
 
 def is_json_object(text: str | Column) -> Column:
     """True when the text parses as one JSON object."""
-    return _only_element(text, T.MapType(T.StringType(), T.VariantType())).isNotNull()
+    return parse_record(text).isNotNull()
 
 
 def record_columns(struct_col: str, schema: T.StructType = spec.RECORD_SCHEMA) -> list[Column]:

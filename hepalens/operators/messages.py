@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from hepalens import spec
 from hepalens.functions import payloads as P
+from hepalens.operators.joins import join_small
+from hepalens.operators.numbering import positions_within
 from hepalens.workspace import checkpointed
 
 _ID = spec.MESSAGE_IDENTITY
@@ -47,17 +49,25 @@ def reject_reasons(envelopes: DataFrame) -> DataFrame:
     Reasons are decided before deduplication, so only rejected rows are
     shuffled; copies of a message share their reason.
     """
-    rejected = envelopes.withColumn("reason", _reason()).filter(F.col("reason").isNotNull())
+    rejected = with_reason(envelopes).filter(F.col("reason").isNotNull())
     return rejected.dropDuplicates(_ID).select(*_ID, P.decoded_key("key").alias("site"), "reason")
 
 
-def _reason(value: str = "value") -> Column:
-    text = P.payload_text(value)
-    return (
-        F.when(P.is_empty_payload(value), F.lit("empty"))
-        .when(~P.is_json_object(text), F.lit("malformed"))
-        .when(P.parse_record(text)["Age"].isNull(), F.lit("missing Age"))
+def with_reason(envelopes: DataFrame) -> DataFrame:
+    """Envelopes with ``reason``: why a message cannot be scored, null if it can be.  Each payload is parsed once."""
+    parsed = envelopes.withColumn("_r", P.parse_record(P.payload_text("value")))
+    reason = (
+        F.when(P.is_empty_payload("value"), F.lit("empty"))
+        .when(F.col("_r").isNull(), F.lit("malformed"))
+        .when(F.col("_r.Age").isNull(), F.lit("missing Age"))
     )
+    return parsed.withColumn("reason", reason).drop("_r")
+
+
+def _sites(envelopes: DataFrame, *keep: str) -> DataFrame:
+    """One row per message identity with its site and reject reason; payloads are not shuffled."""
+    judged = with_reason(envelopes).select(*_ID, P.decoded_key("key").alias("site"), "reason", *keep)
+    return judged.dropDuplicates(_ID)
 
 
 def site_quality(envelopes: DataFrame) -> DataFrame:
@@ -67,8 +77,7 @@ def site_quality(envelopes: DataFrame) -> DataFrame:
     of the topic; the per-site counts are partial aggregates, so its rows are
     combined map-side.
     """
-    msgs = dedupe_envelopes(envelopes).select(P.decoded_key("key").alias("site"), _reason().alias("reason"))
-    per_site = msgs.groupBy("site").agg(
+    per_site = _sites(envelopes).groupBy("site").agg(
         F.count(F.lit(1)).alias("n_messages"),
         F.count_if(F.col("reason") == "empty").alias("n_empty"),
         F.count_if(F.col("reason") == "malformed").alias("n_malformed"),
@@ -78,6 +87,53 @@ def site_quality(envelopes: DataFrame) -> DataFrame:
     return per_site.withColumn("reject_share", rejected / F.col("n_messages"))
 
 
+def site_trend(envelopes: DataFrame) -> DataFrame:
+    """Messages and reject share per sending site and day of the send time.
+
+    A late message counts on the day it was sent, and unkeyed senders form the
+    site null.  Counts combine map-side, so a busy site costs one row per task and day.
+    """
+    per_day = _sites(envelopes, "timestamp").groupBy("site", F.to_date("timestamp").alias("day")).agg(
+        F.count(F.lit(1)).alias("n_messages"), F.count("reason").alias("n_rejects")
+    )
+    return per_day.withColumn("reject_share", F.col("n_rejects") / F.col("n_messages"))
+
+
+def resent_messages(envelopes: DataFrame) -> DataFrame:
+    """Scorable messages that repeat an earlier one of their partition byte for byte, with the original's offset.
+
+    Key and payload are compared by a SHA-256 digest, so payloads are not
+    shuffled.  Sets of copies may be of any size: only their first offset is
+    looked up, and copies are numbered in ranges (``positions_within``).
+    """
+    key = F.coalesce(F.length("key").cast("string"), F.lit("no key"))
+    content = F.concat(F.encode(F.concat(key, F.lit(":")), "UTF-8"), F.coalesce("key", F.lit(b"")), F.col("value"))
+    scorable = with_reason(envelopes).filter(F.col("reason").isNull())
+    messages = scorable.select(
+        *_ID, P.decoded_key("key").alias("site"), "timestamp", F.unhex(F.sha2(content, 256)).alias("content")
+    ).dropDuplicates(_ID)
+
+    of_set = ["topic", "partition", "content"]
+    originals = messages.groupBy(*of_set).agg(
+        F.min("offset").alias("original_offset"),
+        F.min_by("timestamp", "offset").alias("_sent"),
+        F.count(F.lit(1)).alias("_copies"),
+    )
+    repeated = originals.filter(F.col("_copies") > 1).select(
+        *[F.col(c).alias(f"_{c}") for c in of_set], "original_offset", "_sent"
+    )
+    again = join_small(messages, repeated, [(c, f"_{c}") for c in of_set]).filter(F.col("offset") > F.col("original_offset"))
+    numbered = positions_within(again, of_set, "offset", out_col="_again")
+    delay = (_micros("timestamp") - _micros("_sent")) / F.lit(1_000_000.0)
+    return numbered.select(
+        *_ID, "site", "original_offset", (F.col("_again") + 1).alias("resend_number"), delay.alias("delay_seconds")
+    )
+
+
+def _micros(time: str) -> Column:
+    return F.unix_micros(F.col(time).cast("timestamp"))
+
+
 def recent_envelopes(envelopes: DataFrame, n: int = spec.RECENT_MESSAGES) -> DataFrame:
     """The last ``n`` distinct non-empty messages by (timestamp, partition, offset).
 
@@ -158,12 +214,13 @@ def volume_by_partition(envelopes: DataFrame, chunk_offsets: int = 1 << 20) -> D
     A message is late when some message at a lower offset of its partition
     has a later timestamp (see ``with_prior_max_time``).
     """
-    flagged = with_prior_max_time(dedupe_envelopes(envelopes), chunk_offsets).withColumn(
+    flags = envelopes.select(*_ID, "timestamp", P.is_empty_payload("value").alias("_empty")).dropDuplicates(_ID)
+    flagged = with_prior_max_time(flags, chunk_offsets).withColumn(
         "_late", F.coalesce(F.col("timestamp") < F.col("prior_max_timestamp"), F.lit(False))
     )
     return flagged.groupBy("topic", "partition").agg(
         F.count(F.lit(1)).alias("n_messages"),
-        F.count_if(P.is_empty_payload("value")).alias("n_empty"),
+        F.count_if("_empty").alias("n_empty"),
         F.count_if("_late").alias("n_late"),
         F.min("offset").alias("first_offset"),
         F.max("offset").alias("last_offset"),
@@ -180,10 +237,7 @@ def late_messages(envelopes: DataFrame, min_delay_seconds: int = 3600, chunk_off
     """
     msgs = dedupe_envelopes(envelopes)
     flagged = with_prior_max_time(msgs, chunk_offsets)
-    delay = (
-        F.unix_micros(F.col("prior_max_timestamp").cast("timestamp"))
-        - F.unix_micros(F.col("timestamp").cast("timestamp"))
-    ) / F.lit(1_000_000.0)
+    delay = (_micros("prior_max_timestamp") - _micros("timestamp")) / F.lit(1_000_000.0)
     return (
         flagged.withColumn("delay_seconds", delay)
         .filter(F.col("delay_seconds") > F.lit(float(min_delay_seconds)))

@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from hepalens import spec
 from hepalens.operators.numbering import positions_within
+from hepalens.workspace import path_exists
 
 
 def _published_value(field: T.StructField, decimals: int) -> Column:
@@ -58,10 +59,10 @@ def publish_to_envelopes(
         F.localtimestamp().alias("timestamp"),
     )
     numbered = positions_within(routed, ["topic", "partition"], "timestamp", out_col="_pos")
-    try:
+    if path_exists(spark, path):
         existing = spark.read.schema(spec.ENVELOPE_SCHEMA).parquet(path)
         ends = existing.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("_start"))
-    except Exception:
+    else:
         ends = spark.createDataFrame([], "topic string, partition int, _start bigint")
     placed = numbered.join(ends, on=["topic", "partition"], how="left").withColumn(
         "offset", F.coalesce(F.col("_start"), F.lit(0)) + F.col("_pos")

@@ -238,3 +238,48 @@ def test_late_messages_across_offset_chunks_match_sql(spark, chunk):
     folder = tables_dir("odd")
     got = ops.late_messages(read_table(spark, folder, "lab_messages"), chunk_offsets=chunk)
     assert rows_of(got) == rows_of_sql(duck(folder), jobs.LATE_MESSAGE_REPORT_SQL)
+
+
+def scorable(dataset):
+    """Distinct messages with an Age, by partition and offset."""
+    found = {}
+    for r in envelopes(dataset):
+        if not is_empty(r["value"]) and parse_by_rules(r["value"].decode("utf-8", errors="replace"))[0] is not None:
+            found[r["topic"], r["partition"], r["offset"]] = r
+    return found
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_resent_messages_match_python(spark, dataset):
+    originals, again, expected = {}, {}, []
+    for (topic, partition, offset), r in sorted(scorable(dataset).items()):
+        first = originals.setdefault((topic, partition, r["key"], r["value"]), r)
+        if first is not r:
+            number = again[id(first)] = again.get(id(first), 0) + 1
+            site = None if r["key"] is None else r["key"].decode("utf-8", errors="replace")
+            delay = (r["timestamp"] - first["timestamp"]).total_seconds()
+            expected.append((topic, partition, offset, site, first["offset"], number, delay))
+    assert expected
+    assert rows_of(jobs.resent_messages(spark, tables_dir(dataset))) == sorted_rows(expected)
+
+
+def test_many_copies_with_one_key_are_numbered_over_tasks(spark):
+    # Made-up payloads: one message sent 3,000 times without a key, and others that differ in key or value alone.
+    same = b'{"Age":50}'
+    rows = [(None, same, "t", 0, k, None) for k in range(3000)]
+    rows += [(b"", same, "t", 0, 5000, None), (b"a", same, "t", 0, 5001, None), (None, same + b" ", "t", 0, 5002, None)]
+    rows += [(None, same, "t", 1, 0, None), (b"", same, "t", 0, 6000, None), (None, same, "t", 0, 7, None), (None, b"", "t", 0, 9000, None)]
+    found = ops.resent_messages(spark.createDataFrame(rows, ENVELOPE_SCHEMA).repartition(6)).collect()
+    assert {(r.offset, r.original_offset, r.resend_number) for r in found} == {(k, 0, k) for k in range(1, 3000)} | {(6000, 5000, 1)}
+
+
+@pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
+def test_site_trend_matches_python(spark, dataset):
+    good, days = scorable(dataset), {}
+    for (topic, partition, offset), r in {(r["topic"], r["partition"], r["offset"]): r for r in envelopes(dataset)}.items():
+        site = None if r["key"] is None else r["key"].decode("utf-8", errors="replace")
+        counts = days.setdefault((site, r["timestamp"].date()), [0, 0])
+        counts[0] += 1
+        counts[1] += (topic, partition, offset) not in good
+    expected = [(site, day, n, bad, bad / n) for (site, day), (n, bad) in days.items()]
+    assert rows_of(jobs.site_trend(spark, tables_dir(dataset))) == sorted_rows(expected)

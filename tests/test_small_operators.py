@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from hepalens.operators import cohorts, distributions, metrics, model_runs, predictions_log
 from hepalens.operators.joins import join_small
-from hepalens.operators.numbering import positions_within
+from hepalens.operators.numbering import piece_starts, positions_within
 from hepalens.operators.ranking import rank_sum_auc
 
 
@@ -163,6 +163,29 @@ def test_once_per_batch_undoes_replays(spark):
     assert audit == [(1, 1, 4, 2, 2)]
 
 
+def test_rows_that_a_batch_repeats_by_itself_stay(spark):
+    counts = {(1, 1): [2, 1, 1], (1, 2): [4, 2, 2], (2, 1): [6, 9], (2, 2): [5], (3, None): [12_290, 8_194], (3, 1): [1]}
+    rows = [(j, b, x) for (j, b), times in counts.items() for x, n in enumerate(times) for _ in range(n)]
+    log = spark.createDataFrame(rows, "job_id long, batch_id long, x int").repartition(6)
+    found = {}
+    for r in predictions_log.once_per_batch(log).groupBy("job_id", "batch_id", "x").count().collect():
+        found.setdefault((r.job_id, r.batch_id), {})[r.x] = r["count"]
+    found = {batch: [of[x] for x in sorted(of)] for batch, of in found.items()}
+    assert found == {(1, 1): [2, 1, 1], (1, 2): [2, 1, 1], (2, 1): [2, 3], (2, 2): [1], (3, None): [6145, 4097], (3, 1): [1]}
+
+
+def test_a_large_group_is_numbered_in_ranges(spark):
+    """No window sees the whole group, whether its rows share one order value or have one each."""
+    times = [0] * 500 + list(range(1, 2001)) + [10**6]
+    df = spark.createDataFrame([(1, t) for t in times] + [(2, 5)], "g int, t long").repartition(8)
+    got = sorted((r.position, r.t) for r in positions_within(df, ["g"], "t", ranges=64).collect() if r.g == 1)
+    assert got == list(enumerate(times))
+
+    pieces = df.groupBy("g", "t").agg(F.count(F.lit(1)).alias("_n")).withColumn("_piece", F.lit(0))
+    starts = piece_starts(pieces, ["g"], "t", ranges=4096)
+    assert {r.t: r["_start"] for r in starts.where("g = 1").collect()} == {t: 499 + t if t else 0 for t in times if t < 10**6} | {10**6: 2500}
+
+
 def test_latest_batch_per_job(spark):
     rows = [(1, 1, 0), (1, 3, 1), (1, 3, 2), (2, 7, 3), (2, 2, 4)]
     log = spark.createDataFrame(rows, "job_id long, batch_id long, x int")
