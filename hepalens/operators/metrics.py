@@ -47,6 +47,35 @@ def confusion_matrix(log: DataFrame) -> DataFrame:
     )
 
 
+def subgroup_errors(log: DataFrame, years: int = 10) -> DataFrame:
+    """Missed sick rows and false alarms by gender and age band, at four levels from all rows to each subgroup.
+
+    Only rows with Result 1 or 2 count.  A null gender is a group of its own at
+    the levels that use gender; elsewhere null means that the level has none, as
+    ``level`` says.  The rows are counted once per subgroup, and the totals add up
+    those few counts.
+    """
+    label = L.training_label("Result")
+    flagged = F.coalesce(F.col("prediction") == F.lit(1.0), F.lit(False))
+    age_from = (F.floor(F.col("Age") / F.lit(years)) * years).cast("int").alias("age_from")
+    counts = ["n_sick", "n_missed", "n_healthy", "n_false_alarms"]
+    finest = log.filter(label.isNotNull()).groupBy("Gender", age_from).agg(
+        F.count_if(label == 1).alias("n_sick"),
+        F.count_if((label == 1) & ~flagged).alias("n_missed"),
+        F.count_if(label == 0).alias("n_healthy"),
+        F.count_if((label == 0) & flagged).alias("n_false_alarms"),
+    )
+    totals = finest.cube("Gender", "age_from").agg(F.grouping_id().alias("_id"), *[F.sum(c).alias(c) for c in counts])
+    # Without any rows, the total over all of them would still be one row.
+    totals = totals.filter(F.col("n_sick").isNotNull())
+    level = F.element_at(F.array(*map(F.lit, ["gender and age", "gender", "age", "all"])), (F.col("_id") + 1).cast("int"))
+    miss_rate = F.try_divide(F.col("n_missed"), F.col("n_sick")).alias("miss_rate")
+    alarm_rate = F.try_divide(F.col("n_false_alarms"), F.col("n_healthy")).alias("false_alarm_rate")
+    return totals.select(
+        level.alias("level"), "Gender", "age_from", "n_sick", "n_missed", miss_rate, "n_healthy", "n_false_alarms", alarm_rate
+    )
+
+
 def _ratio(num, den):
     return F.coalesce(F.try_divide(num.cast("double"), F.when(den != 0, den.cast("double"))), F.lit(0.0))
 

@@ -137,6 +137,11 @@ def confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.confusion_matrix(_predictions(spark, tables_dir))
 
 
+def subgroup_error_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missed sick patients and false alarms by gender and age decade, to find patients the model serves worse."""
+    return metrics.subgroup_errors(read_table(spark, tables_dir, "predictions"))
+
+
 def scoring_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per scoring job: lab means and sick share against the training records, to spot drift."""
     return metrics.scoring_drift(_predictions(spark, tables_dir), read_table(spark, tables_dir, "lab_results"))
@@ -408,3 +413,21 @@ SELECT d.job_id, d.day, CAST(coalesce(t, 0) AS BIGINT) AS total_cases, CAST(coal
        CASE WHEN coalesce(t, 0) = 0 THEN 0.0 ELSE 100.0 * CAST(p AS DOUBLE) / CAST(t AS DOUBLE) END AS positive_rate
 FROM d LEFT JOIN c ON c.job_id = d.job_id AND c.day = d.day
 """
+
+SUBGROUP_ERROR_RATES_SQL = """
+WITH r AS (
+  SELECT Gender, CAST(floor(Age / 10.0) * 10 AS INT) AS age_from, Result = 1 AS sick,
+         coalesce(prediction = 1.0, false) AS flagged
+  FROM predictions WHERE Result IN (1, 2)
+),
+c AS (
+  SELECT grouping(Gender, age_from) AS g, Gender, age_from,
+         count(*) FILTER (WHERE sick) AS n_sick, count(*) FILTER (WHERE sick AND NOT flagged) AS n_missed,
+         count(*) FILTER (WHERE NOT sick) AS n_healthy, count(*) FILTER (WHERE NOT sick AND flagged) AS n_false_alarms
+  FROM r GROUP BY CUBE (Gender, age_from)
+)
+SELECT CASE g WHEN 0 THEN 'gender and age' WHEN 1 THEN 'gender' WHEN 2 THEN 'age' ELSE 'all' END AS level,
+       Gender, age_from, n_sick, n_missed, CASE WHEN n_sick > 0 THEN n_missed / n_sick END AS miss_rate,
+       n_healthy, n_false_alarms, CASE WHEN n_healthy > 0 THEN n_false_alarms / n_healthy END AS false_alarm_rate
+FROM c
+"""

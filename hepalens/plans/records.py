@@ -9,7 +9,7 @@ from hepalens.functions import labels as L
 from hepalens.functions import splits as S
 from hepalens.operators import records as R
 from hepalens.sinks import messages as M
-from hepalens.sources.csv_records import parse_uploaded_lines
+from hepalens.sources.csv_records import parse_uploaded_lines, profile_uploaded_lines
 from hepalens.sources.messages import read_envelopes
 from hepalens.sources.tables import read_table
 
@@ -77,6 +77,11 @@ def read_training_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_uploaded_lines(read_table(spark, tables_dir, "upload_lines"))
 
 
+def upload_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per uploaded file and column: header, empty cells and unreadable cells, before they become nulls in training."""
+    return profile_uploaded_lines(read_table(spark, tables_dir, "upload_lines"))
+
+
 def publish_records_as_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish every record as a JSON message to envelope files; return key and value as stored."""
     path = workspace.fresh_dir(spark, tables_dir, "topics", "lab-panels-published")

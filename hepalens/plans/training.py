@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,6 +24,7 @@ from hepalens.operators.ranking import threshold_sweep as sweep_thresholds
 from hepalens.operators.records import reject_incomplete
 from hepalens.plans import model as M
 from hepalens.sinks.files import export_csv, write_table
+from hepalens.sources.csv_records import parse_uploaded_lines
 from hepalens.sources.tables import read_table
 
 RESULT_SCHEMA = T.StructType(
@@ -69,31 +71,37 @@ def preview_training_features(spark: SparkSession, tables_dir: str, n: int = 20)
     return preview(spark.read.parquet(table), ["record_id", "Result"], n)
 
 
-def _evaluate(spark: SparkSession, tables_dir: str, chosen: list[M.Candidate]) -> tuple[list[dict], dict]:
+def fit_all(train: DataFrame, test: DataFrame, chosen: list[M.Candidate], key: str = "record_id") -> list[tuple[dict, PipelineModel]]:
+    """Each candidate's accuracies on labelled ``train`` and ``test`` rows, and its model fitted on ``train``."""
     # Deep trees checkpoint their node ids into the shared checkpoint folder.
-    workspace.checkpoint_root(spark)
-    records = _records(spark, tables_dir)
-    excluded = records.filter(F.col("Result").isNull() | ~F.col("Result").isin(1, 2)).count()
-    train, test = M.persisted_splits(records)
+    workspace.checkpoint_root(train.sparkSession)
     # Fill values and scaling cover all training rows; only classifiers are bound to fewer.
     prep = M.fit_preprocessing(train)
-    sample = M.fitting_rows(train)
+    sample = M.fitting_rows(train, key=key)
 
-    def fit_and_score(cand: M.Candidate) -> tuple[dict, object]:
+    def fit_and_score(cand: M.Candidate) -> tuple[dict, PipelineModel]:
         model = M.fit_candidate(sample, cand.estimator, prep)
-        acc = M.split_accuracies(model, train, test)
-        return {"position": cand.position, "model": cand.name, "excluded_labels": excluded, **acc}, model
+        return {"position": cand.position, "model": cand.name, **M.split_accuracies(model, train, test)}, model
 
     try:
         # Candidates are independent; fitting them side by side keeps every
         # core busy while the lighter models finish early.
         with ThreadPoolExecutor(max_workers=len(chosen)) as pool:
-            results = list(pool.map(fit_and_score, chosen))
+            return list(pool.map(fit_and_score, chosen))
     finally:
         sample.unpersist()
+
+
+def _evaluate(spark: SparkSession, tables_dir: str, chosen: list[M.Candidate]) -> tuple[list[dict], dict]:
+    records = _records(spark, tables_dir)
+    excluded = records.filter(F.col("Result").isNull() | ~F.col("Result").isin(1, 2)).count()
+    train, test = M.persisted_splits(records)
+    try:
+        results = fit_all(train, test, chosen)
+    finally:
         train.unpersist()
         test.unpersist()
-    rows = [r for r, _ in results]
+    rows = [{**r, "excluded_labels": excluded} for r, _ in results]
     fitted = {r["model"]: m for r, m in results}
     return rows, fitted
 
@@ -112,9 +120,15 @@ def train_and_compare_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     next to it; both replace earlier ones.
     """
     rows, fitted = _evaluate(spark, tables_dir, M.candidates())
-    results = _results_frame(spark, rows)
+    return _save_winner(spark, rows, fitted, models_dir(spark, tables_dir)).select(
+        "position", "model", "train_accuracy", "test_accuracy", "gap", "overfit", "is_best"
+    )
+
+
+def _save_winner(spark: SparkSession, rows: list[dict], fitted: dict[str, PipelineModel], root: str) -> DataFrame:
+    """Compare candidates, and write the winner and the comparison report below ``root``; returns the report."""
     gap = F.col("train_accuracy") - F.col("test_accuracy")
-    compared = rank_candidates(results).select(
+    compared = rank_candidates(_results_frame(spark, rows)).select(
         "position",
         "model",
         "train_accuracy",
@@ -127,13 +141,54 @@ def train_and_compare_models(spark: SparkSession, tables_dir: str) -> DataFrame:
         "excluded_labels",
     )
     winner = max(rows, key=lambda r: (r["test_accuracy"], -r["position"]))
-    root = models_dir(spark, tables_dir)
     best_path = M.save_model(fitted[winner["model"]], f"{root}/{M.best_model_name(winner['model'])}")
     report = compared.withColumn("model_path", F.when(F.col("is_best"), F.lit(best_path)))
     write_table(report, f"{root}/comparison_report")
     export_csv(report, f"{root}/comparison_report_csv")
-    return spark.read.parquet(f"{root}/comparison_report").select(
-        "position", "model", "train_accuracy", "test_accuracy", "gap", "overfit", "is_best"
+    return spark.read.parquet(f"{root}/comparison_report")
+
+
+def uploads_dir(spark: SparkSession, tables_dir: str) -> str:
+    """Where training from uploads keeps its model and tables, apart from those of ``models_dir``."""
+    return workspace.state_dir(spark, tables_dir, "upload_lines", "upload_models")
+
+
+def train_from_uploads(spark: SparkSession, tables_dir: str, chosen: list[M.Candidate] | None = None) -> DataFrame:
+    """From uploaded CSV files to a saved classifier: read, clean, prepare, fit, compare and save the winner.
+
+    Records need an Age and a Result of 1 or 2.  The others are counted by reason in
+    ``excluded``, and the prepared records are written to ``features``; both tables lie
+    next to the winner and replace earlier ones.  The split follows each line's
+    place, ``<file_name>:<line_no>``, so a file can be uploaded again without moving lines
+    between training and test.
+    """
+    place = F.concat("file_name", F.lit(":"), F.col("line_no").cast("string"))
+    records = parse_uploaded_lines(read_table(spark, tables_dir, "upload_lines")).withColumn("place", place)
+    reason = (
+        F.when(F.col("Age").isNull(), F.lit("missing Age"))
+        .when(F.col("Result").isNull(), F.lit("missing Result"))
+        .when(~F.col("Result").isin(spec.RESULT_SICK, spec.RESULT_HEALTHY), F.lit("unknown Result"))
+    )
+    judged = records.withColumn("reason", reason)
+    root = uploads_dir(spark, tables_dir)
+    excluded = judged.filter(F.col("reason").isNotNull()).groupBy("reason").agg(F.count(F.lit(1)).alias("n_rows"))
+    write_table(excluded, f"{root}/excluded")
+    n_excluded = sum(r["n_rows"] for r in spark.read.parquet(f"{root}/excluded").collect())  # one row per reason
+
+    used = judged.filter(F.col("reason").isNull()).select("place", *spec.RECORD_FIELDS)
+    train, test = M.persisted_splits(used, key="place")
+    try:
+        results = fit_all(train, test, chosen or M.candidates(), key="place")
+        # All candidates share the preprocessing fitted on the training rows.
+        prep = PipelineModel(stages=results[0][1].stages[:-1])
+        write_table(M.feature_table(prep.transform(train.unionByName(test)), key="place"), f"{root}/features")
+    finally:
+        train.unpersist()
+        test.unpersist()
+    rows = [{**r, "excluded_labels": n_excluded} for r, _ in results]
+    report = _save_winner(spark, rows, {r["model"]: m for r, m in results}, root)
+    return report.select(
+        "position", "model", "n_train", "n_test", "train_accuracy", "test_accuracy", "gap", "overfit", "is_best"
     )
 
 

@@ -66,6 +66,50 @@ def parse_uploaded_lines(
     )
 
 
+def profile_uploaded_lines(lines: DataFrame, schema: T.StructType = spec.RECORD_SCHEMA) -> DataFrame:
+    """Per uploaded file and column: what the header says, and how many cells are empty or unreadable.
+
+    Rows and cells are those of ``parse_uploaded_lines``; ``n_empty`` and
+    ``n_invalid`` add up to the nulls it gives.  A file without data rows is
+    listed too.  The table is scanned once, each line is parsed once, and a file
+    costs one short row per task in the shuffle, however many lines it has.
+    """
+    fields = schema.fields
+    body = F.regexp_replace("line", "\r$", "")
+    is_header = F.col("line_no") == 1
+    # A byte-order mark would hide the quotes of the first name.
+    text = F.when(is_header, F.regexp_replace(body, "^\ufeff", "")).otherwise(body)
+    cells = F.from_csv(text, _text_schema(schema).simpleString(), _CSV_OPTIONS)
+    # An array element holds the parsed line, so that the columns below share it.
+    parsed = lines.filter(is_header | ((F.col("line_no") > 1) & (F.length(body) > 0))).select(
+        "file_name", is_header.alias("_header"), F.explode(F.array(cells)).alias("_c")
+    )
+    data = ~F.col("_header")
+    counts = [F.count_if(data).alias("n_rows")]
+    for i, f in enumerate(fields):
+        cell = F.col("_c")[f.name]
+        empty = cell.isNull() | (F.length(cell) == 0)
+        counts += [
+            F.max(F.when(F.col("_header") & ~empty, cell)).alias(f"_name{i}"),
+            F.count_if(data & empty).alias(f"_empty{i}"),
+            F.count_if(data & ~empty & _typed_cell(cell, f.dataType).isNull()).alias(f"_invalid{i}"),
+        ]
+    per_file = parsed.groupBy("file_name").agg(*counts)
+    columns = [
+        F.struct(
+            F.lit(i + 1).alias("position"),
+            F.lit(f.name).alias("column_name"),
+            F.col(f"_name{i}").alias("header_name"),
+            F.coalesce(F.col(f"_name{i}") == F.lit(f.name), F.lit(False)).alias("header_fits"),
+            F.col("n_rows"),
+            F.col(f"_empty{i}").alias("n_empty"),
+            F.col(f"_invalid{i}").alias("n_invalid"),
+        )
+        for i, f in enumerate(fields)
+    ]
+    return per_file.select("file_name", F.inline(F.array(*columns)))
+
+
 def read_records(spark: SparkSession, path: str, schema: T.StructType = spec.RECORD_SCHEMA) -> DataFrame:
     """Record CSV files with a header line, read with the declared schema.
 

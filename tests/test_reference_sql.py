@@ -30,6 +30,7 @@ PAIRS = [
     (analytics.precision_recall_f1, analytics.PRECISION_RECALL_F1_SQL),
     (analytics.scoring_drift, analytics.SCORING_DRIFT_SQL),
     (analytics.cohort_trend, analytics.COHORT_TREND_SQL),
+    (analytics.subgroup_error_rates, analytics.SUBGROUP_ERROR_RATES_SQL),
     (model_runs.overfit_verdict, model_runs.OVERFIT_VERDICT_SQL),
     (model_runs.best_model, model_runs.BEST_MODEL_SQL),
     (model_runs.comparison_report, model_runs.COMPARISON_REPORT_SQL),
