@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hepalens.workspace import checkpointed
+from hepalens.llm.checkpoints import checkpointed
+
 
 
 def components(links: DataFrame) -> DataFrame:

@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hepalens.llm.arrays import byte_class, map_texts, short_runs, text_bytes
+from hepalens.llm.checkpoints import checkpointed
 from hepalens.llm.samples import per_language_sample
-from hepalens.workspace import checkpointed
 
 DIMENSIONS = 4096
 

@@ -14,8 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hepalens.llm.checkpoints import checkpointed
 from hepalens.operators.joins import join_small
-from hepalens.workspace import checkpointed
 
 #: In a shorter line, one edit makes a different statement, so only exact copies count.
 NEAR_CHARS = 20

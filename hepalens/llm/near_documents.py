@@ -33,10 +33,10 @@ from hepalens.llm.arrays import (
     word_hashes,
     word_positions,
 )
+from hepalens.llm.checkpoints import checkpointed
 from hepalens.llm.components import components
 from hepalens.llm.groups import by_group, groups_of
 from hepalens.operators.joins import join_small
-from hepalens.workspace import checkpointed
 
 #: Chance that a pair at the threshold shares no subtree.
 MISSED = 1e-9

@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hepalens.llm.arrays import mix, signed
+from hepalens.llm.checkpoints import checkpointed
 from hepalens.llm.components import components
 from hepalens.llm.groups import by_group, groups_of
-from hepalens.workspace import checkpointed
 
 #: Chance that a pair at the threshold shares no bucket.
 MISSED = 0.001

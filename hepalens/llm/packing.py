@@ -75,13 +75,13 @@ def pack_documents(docs: DataFrame, definition: str, end_id: int, max_length: in
 
 
 def packed_pieces(pieces: DataFrame) -> DataFrame:
-    """Pieces with a checksum in place of their ids."""
+    """Pieces with a checksum before their ids."""
     return pieces.select(
-        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "ids"
     )
 
 
 def pack_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document as sequences of 1024 tokens or a smaller power of two, one row per piece."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    return packed_pieces(pack_documents(docs, tokenizer_json(), end_id=0))
+    return packed_pieces(pack_documents(docs, tokenizer_json(), end_id=0)).drop("ids")

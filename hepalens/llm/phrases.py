@@ -18,7 +18,6 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -32,8 +31,8 @@ from hepalens.llm.arrays import (
     word_hashes,
     word_positions,
 )
+from hepalens.llm.checkpoints import checkpointed
 from hepalens.llm.groups import by_group, groups_of
-from hepalens.workspace import checkpointed
 
 #: Phrases and their parts count from this many occurrences on.
 LEAST_COUNT = 10

@@ -65,14 +65,18 @@ def split_units(raw: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
 
 
 class TextEncoder:
-    """Encodes texts and ends each with ``end_id``; the strings of special tokens count as ordinary text."""
+    """Encodes texts and ends each with ``end_id``.
+
+    As in the library, the string of a special token within a text becomes its id.
+    """
 
     def __init__(self, definition: str, end_id: int):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on each core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
+        special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.needs_whole = "|".join([_WIDE_GAP, *(f"\\Q{x}\\E" for x in special)])
         self.merges = self.tokenizer.model
         self.end_id = end_id
         self.memory = WordMemory(self._learn)
@@ -92,7 +96,7 @@ class TextEncoder:
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the bounds of each text's ids; a null is an empty text."""
-        apart = pc.fill_null(pc.match_substring_regex(column, _WIDE_GAP), False)
+        apart = pc.fill_null(pc.match_substring_regex(column, self.needs_whole), False)
         whole = np.flatnonzero(apart.to_numpy(zero_copy_only=False))
         raw, bounds = text_bytes(pc.if_else(apart, "", column) if len(whole) else column)
         starts, ends = split_units(raw, bounds)

@@ -17,9 +17,7 @@ from hepalens.llm import packing, pieces, token_ids, token_store
 
 @functools.cache
 def library_tokenizer(definition):
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.encode_special_tokens = True
-    return tokenizer
+    return Tokenizer.from_str(definition)
 
 
 def expected_ids(definition, text, end_id):
@@ -34,6 +32,14 @@ def test_text_encoder_equals_the_library(definition):
         assert ids[bounds[k] : bounds[k + 1]].tolist() == expected_ids(definition, text, 7), repr(text)
 
 
+def test_special_tokens_in_texts_have_their_id(definition):
+    texts = ["<|endoftext|>", "a<|endoftext|> b  <|endoftext|>", "<|endoftext>", "plain"]
+    ids, bounds = token_ids.TextEncoder(definition, 7).encode(pa.array(texts))
+    found = [ids[a:b].tolist() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+    assert found == [expected_ids(definition, text, 7) for text in texts]
+    assert found[0] == [50256, 7]
+
+
 def test_a_small_word_memory_gives_the_same_ids(definition):
     encoder = token_ids.TextEncoder(definition, 0)
     texts = pa.array(["one two three", "two three four", "five one six", "one two"])

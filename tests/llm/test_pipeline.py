@@ -1,10 +1,13 @@
 """The whole pipeline on small tables."""
 
+import numpy as np
+from tokenizers import Tokenizer
+
 import corpus_pipeline
 from helpers import tables_dir
 
 
-def test_every_stage_keeps_the_columns(spark):
+def test_every_stage_keeps_the_columns_and_tokens_give_the_texts_back(spark, definition):
     tables = tables_dir("sf0.01")
     documents = docs = spark.read.parquet(f"{tables}/documents.parquet")
     for name, stage in corpus_pipeline.STAGES[:-1]:
@@ -14,7 +17,11 @@ def test_every_stage_keeps_the_columns(spark):
         assert 0 < kept.count() <= docs.count(), name
         docs = kept
     pieces = corpus_pipeline.STAGES[-1][1](spark, docs, tables)
-    assert {r.doc_id for r in pieces.select("doc_id").distinct().collect()} == {r.doc_id for r in docs.select("doc_id").collect()}
+    ids = {}
+    for r in pieces.orderBy("doc_id", "start").collect():
+        ids.setdefault(r.doc_id, []).extend(np.frombuffer(r.ids, "<u4").tolist())
+    decoder = Tokenizer.from_str(definition)
+    assert {k: decoder.decode(x[:-1], skip_special_tokens=False) for k, x in ids.items()} == {r.doc_id: r.text for r in docs.collect()}
 
 
 def test_no_documents(spark):
