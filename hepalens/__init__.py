@@ -7,4 +7,4 @@ model-quality analytics a monitoring dashboard shows.  Everything runs as Spark
 DataFrame, MLlib or Structured Streaming jobs on the caller's session.
 """
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"

@@ -35,9 +35,10 @@ def publish_to_kafka(messages: DataFrame, bootstrap_servers: str, topic: str) ->
     """Send key/value rows to a topic; the broker assigns partitions and offsets."""
     (
         messages.select("key", "value")
-        .write.format("kafka")
+        .write.format(spec.TOPIC_FORMAT)
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("topic", topic)
+        .mode("append")
         .save()
     )
 

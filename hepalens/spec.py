@@ -72,6 +72,8 @@ ENVELOPE_SCHEMA = T.StructType(
     ]
 )
 MESSAGE_IDENTITY = ["topic", "partition", "offset"]
+# The Spark data source that reads and writes topics.
+TOPIC_FORMAT = "kafka"
 
 # Stored log of scored rows: job and micro-batch, write time, record, outcome.
 PREDICTION_COLUMNS = (

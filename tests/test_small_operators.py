@@ -103,7 +103,7 @@ def test_checked_join_paths_agree(spark):
     small = spark.createDataFrame([(k, k * 10) for k in range(3)], "kk int, w int")
     for how in ["inner", "left", "left_semi", "left_anti"]:
         broadcast = join_small(large, small, [("k", "kk")], how=how)
-        salted = join_small(large, small, [("k", "kk")], how=how, max_broadcast_rows=0, salt_buckets=4)
+        salted = join_small(large, small, [("k", "kk")], how=how, max_broadcast_bytes=-1, salt_buckets=4)
         assert sorted(map(tuple, broadcast.collect()), key=str) == sorted(map(tuple, salted.collect()), key=str)
 
 
@@ -199,10 +199,17 @@ def test_checked_join_with_a_range_condition_agrees_on_both_paths(spark):
     cond = (large["age"] >= small["lo"]) & (large["age"] <= small["hi"])
     for how in ["inner", "left"]:
         broadcast = join_small(large, small, [("g", "gg")], how=how, condition=cond)
-        salted = join_small(large, small, [("g", "gg")], how=how, condition=cond, max_broadcast_rows=0, salt_buckets=5)
+        salted = join_small(large, small, [("g", "gg")], how=how, condition=cond, max_broadcast_bytes=-1, salt_buckets=5)
         assert sorted(map(tuple, broadcast.collect()), key=str) == sorted(map(tuple, salted.collect()), key=str)
 
 
+def test_few_wide_rows_are_not_broadcast(spark):
+    large = spark.createDataFrame([(k,) for k in range(10)], "k int")
+    small = spark.createDataFrame([(k, "x" * 5000, ["y" * 5000]) for k in range(3)], "kk int, text string, list array<string>")
+    plans = [join_small(large, small, [("k", "kk")], max_broadcast_bytes=n)._jdf.queryExecution().toString() for n in (29_000, 32_000)]
+    assert ["_salt" in plan for plan in plans] == [True, False]
+
+
 def test_threshold_sweep_matches_counting(spark):
     from hepalens.operators.ranking import threshold_sweep
 

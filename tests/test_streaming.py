@@ -151,6 +151,28 @@ def test_live_kpis_match_batch_across_a_restart(spark, scratch_dir):
     assert rows_of(kpis.current_kpis(spark, f"{scratch_dir}/history")) == rows_of(expected)
 
 
+def test_a_micro_batch_rewrites_only_the_blocks_it_touches(spark, scratch_dir):
+    folder, schema = f"{scratch_dir}/history", "job_id long, batch_id long, total_cases long, positive_cases long"
+
+    def update(rows, batch_id):
+        kpis.update_history(spark, spark.createDataFrame(rows, schema), folder, batch_id, block_batches=10)
+
+    def stored():
+        return {(r.job_id, r.batch_id): (r.total_cases, r.positive_cases, r.version) for r in kpis.stored_counts(spark, folder).collect()}
+
+    update([(1, 3, 5, 1), (1, 9, 5, 2), (1, 10, 5, 3), (2, 3, 5, 4)], 0)
+    for _ in range(2):  # the second time as a replay
+        update([(1, 9, 8, 2), (1, 21, 1, 0)], 1)
+        assert stored() == {(1, 3): (5, 1, 1), (1, 9): (8, 2, 1), (1, 10): (5, 3, 0), (2, 3): (5, 4, 0), (1, 21): (1, 0, 1)}
+    for version in range(2, 6):
+        update([(1, 9, 8 + version, 2)], version)
+    assert stored()[1, 9] == (13, 2, 5) and stored()[1, 3] == (5, 1, 5) and stored()[1, 10] == (5, 3, 0)
+    # Two versions of a block at most, however many micro-batches there were.
+    assert spark.read.parquet(folder).where("job_id = 1 and block = 0").select("version").distinct().count() == 2
+    deltas = {(r.job_id, r.batch_id): r.delta_total for r in kpis.current_kpis(spark, folder).collect()}
+    assert deltas == {(1, 3): 5, (1, 9): 8, (1, 10): -8, (1, 21): -4, (2, 3): 5}
+
+
 def test_recent_buffer_matches_batch(spark, scratch_dir):
     source = f"{tables_dir('odd')}/lab_messages.parquet"
     landing = f"{scratch_dir}/landing"
@@ -172,6 +194,17 @@ def test_append_new_rows_skips_stored_keys(spark, scratch_dir):
     assert stored == {0: "v0", 1: "v1", 2: "v2", 3: "v3", 4: "v4", 5: "w5", 6: "w6", 7: "w7"}
 
 
+def test_a_late_copy_does_not_read_the_history(spark, scratch_dir):
+    url, keys = jdbc.derby_url(f"{scratch_dir}/db"), ["topic", "partition"]
+    history = spark.range(5000).selectExpr("'t' AS topic", "cast(id % 2 AS int) AS partition", "id AS offset")
+    jdbc.append_rows(history, url, "keyed")
+    batch = spark.createDataFrame([("t", 0, 2), *(("t", 0, k) for k in range(4990, 5010, 2)), ("t", 1, 4999)], history.schema)
+    found = jdbc.stored_keys(spark, batch, url, "keyed", keys, "offset", span=100)
+    # Ranges: the late copy, the recent offsets below and from 5000 on, and the other partition.
+    assert found.rdd.getNumPartitions() == 4
+    assert sorted((r.partition, r.offset) for r in found.collect()) == [(0, 2), *((0, k) for k in range(4990, 5000, 2)), (1, 4999)]
+
+
 def test_partitioned_jdbc_read_returns_every_row(spark, scratch_dir):
     url = jdbc.derby_url(f"{scratch_dir}/db")
     rows = spark.createDataFrame([(i, f"v{i}") for i in range(100)], "id long, v string")
