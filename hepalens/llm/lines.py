@@ -134,7 +134,8 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     equal line stands earlier, or, from ``NEAR_CHARS`` characters on, one that a single
     inserted, deleted or replaced character makes equal.  Lines without a word stay.
     ``n_lines`` counts lines with a word.  A null text stays null; rows without a
-    doc_id keep all lines.  Repeated rows of one doc_id are one document.
+    doc_id keep all lines.  Repeated rows of one doc_id are one document.  Columns of
+    ``docs`` that are already called n_lines or n_dropped are replaced.
     """
     lines = _split_lines(docs)
     size = F.char_length("line")
@@ -158,13 +159,14 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     dropped = lines.select("id", "place", "doc_id", "line_no").join(repeated, "id").where("place > first or near")
     dropped = dropped.groupBy("doc_id").agg(F.collect_set("line_no").alias("_dropped"))
 
-    joined = docs.join(dropped.withColumnRenamed("doc_id", "_doc"), F.col("doc_id") == F.col("_doc"), "left").drop("_doc")
+    kept_columns = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
+    joined = docs.select(kept_columns).join(dropped.withColumnRenamed("doc_id", "_doc"), F.col("doc_id") == F.col("_doc"), "left").drop("_doc")
     parts = F.split("text", "\n", -1)
     kept = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), F.col("_dropped"))
     text = F.concat_ws("\n", F.transform(kept, lambda k: F.get(parts, k)))
     worded = F.size(F.filter(parts, lambda x: F.trim(x, F.lit(_WHITE)) != ""))
     return joined.select(
-        *[F.when(F.col("_dropped").isNull(), F.col(c)).otherwise(text).alias(c) if c == "text" else F.col(c) for c in docs.columns],
+        *[F.when(F.col("_dropped").isNull(), F.col(c)).otherwise(text).alias(c) if c == "text" else F.col(c) for c in kept_columns],
         F.when(F.col("text").isNull(), 0).otherwise(worded).cast("long").alias("n_lines"),
         F.coalesce(F.size("_dropped"), F.lit(0)).cast("long").alias("n_dropped"),
     )

@@ -14,6 +14,7 @@ def per_language_sample(docs: DataFrame, rows: int) -> DataFrame:
     Membership follows a hash of doc_id, so it is the same in every run and
     costs no shuffle of texts.  Rows without a language or text are left out.
     """
+    docs = docs.select("doc_id", "text", "lang")
     labelled = docs.where("lang is not null and text is not null")
     # One row per language: small by nature, whatever the number of documents, so texts are not shuffled.
     sizes = docs.where("lang is not null").groupBy("lang").agg(F.count("*").alias("_rows"))

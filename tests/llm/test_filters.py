@@ -1,12 +1,16 @@
 """Scans and filters against plain restatements, and accuracy on held-out rows."""
 
+import math
 import re
+from collections import Counter
 
+import pyarrow as pa
 import pytest
 from helpers import tables_dir
 from pyspark.sql import functions as F
 
 from hepalens.llm import languages, licences, quality, urls
+from hepalens.llm.arrays import text_bytes
 
 
 def test_licence_expressions():
@@ -82,6 +86,66 @@ def test_url_rules_and_model(spark):
     assert (False, "block") not in told and (True, "block") in told
 
 
+def plain_log_likelihood(known, url, order=urls.ORDER):
+    """Counts in dictionaries instead of hashed buckets."""
+    contexts, pairs = Counter(), Counter()
+    for x in known:
+        for k in range(len(x)):
+            for length in range(order + 1):
+                context = x[max(0, k - length) : k]
+                contexts[length, context] += 1
+                pairs[length, context, x[k]] += 1
+    kinds = Counter((length, context) for length, context, _ in pairs)
+    total = 0.0
+    for k in range(len(url)):
+        chance = 1 / 256
+        for length in range(order + 1):
+            at = length, url[max(0, k - length) : k]
+            chance = (pairs[*at, url[k]] + max(kinds[at], 1) * chance) / (contexts[at] + max(kinds[at], 1))
+        total += math.log(chance)
+    return total / max(len(url), 1)
+
+
+def test_url_model_equals_plain_counting(monkeypatch):
+    monkeypatch.setattr(urls, "BUCKETS", 1 << 22)  # so many that no two contexts share one
+    known = ["blog.good/story/1", "good/story/22", "shop.good/", "x"]
+    model = urls.MarkovModel.fit(*text_bytes(pa.array(known)))
+    asked = ["good/story/3", "casino/win", "", "x"]
+    found = model.log_likelihood(*text_bytes(pa.array(asked)))
+    assert found == pytest.approx([plain_log_likelihood(known, x) for x in asked], abs=1e-4)
+
+
+def test_good_pages_of_unseen_hosts_stay(spark):
+    """Hosts and languages that no rule covers are judged by their spelling, not by what the rules ask for."""
+    pages = spark.read.parquet(f"{tables_dir('sf0.1')}/pages.parquet")
+    judged = urls.filter_urls(pages).where("rule is null")
+    blocked = judged.groupBy(F.contains("host", F.lit("casino")).alias("bad")).agg(F.avg(F.expr("int(verdict = 'block')")).alias("share"))
+    assert {r.bad: r.share for r in blocked.collect()}[False] < 0.05
+
+    # Addresses made up for the test: accepted and rejected sites, of which some are left out of fitting.
+    good = [f"http://news{k % 40}.com/story/{k}" for k in range(2000)]
+    bad = [f"http://casino{k % 40}.net/es/win{k}" for k in range(2000)]
+    asked = [f"http://news{k}.org/story/{k}" for k in range(100, 300)] + [f"http://casino{k}.org/win{k}" for k in range(100, 300)]
+    rows = spark.createDataFrame(list(enumerate([*good, *bad, *asked])), "page_id long, url string")
+    found = [r.verdict for r in urls.filter_urls(rows).where("rule is null").orderBy("page_id").collect()]
+    assert found[:200].count("block") <= 2
+    assert found[200:].count("block") >= 150
+
+
+def test_the_url_sample_is_bounded_before_it_is_collected(spark):
+    rows = spark.range(20_000).selectExpr("id AS page_id", "'http://a' || id % 7 || '.com/' || if(id % 3 = 0, 'same', string(id)) AS url").repartition(20)
+    sample = urls.sample_urls(urls.with_rules(rows, urls.RULES), most=500)
+    assert 350 < sum(map(len, sample["allow"].values())) < 650 and not sample["block"]
+
+
+def test_odd_urls(spark):
+    odd = [None, "", "://", "http://", "http://a.com" + "/x" * 200_000, "http://é.com/ü", "http://a.com/", "http://a.com/"]
+    rows = spark.createDataFrame([(k, u, "x", "y") for k, u in enumerate(odd)], "page_id long, url string, host string, score string")
+    found = urls.filter_urls(rows)
+    assert found.count() == len(odd) and urls.filter_urls(rows.limit(0)).count() == 0
+    assert {r.verdict for r in found.collect()} == {"allow"}
+
+
 def plain_quality(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
     windows = [tuple(words[k : k + 3]) for k in range(len(words) - 2)]
