@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hepalens import spec, workspace
+from hepalens.functions.labels import training_label
 from hepalens.functions.splits import is_training
 from hepalens.operators.model_runs import rank_candidates
 from hepalens.operators.preview import preview
@@ -250,13 +251,31 @@ def score_record_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.score(records, model)
 
 
+def heldout_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out records with the winner's sick-class probability (``score``), prediction and ``label`` (null if unknown).
+
+    Several reports look at the same records.  They are scored for the first one and
+    stored next to the winner, under its time of saving, so another winner scores anew.
+    """
+    model = saved_winner(spark, tables_dir)
+    root = models_dir(spark, tables_dir)
+    stamp = workspace.modification_time(spark, f"{root}/comparison_report/_SUCCESS")
+    path = f"{root}/heldout_scores/{stamp}"
+    if not workspace.path_exists(spark, f"{path}/_SUCCESS"):
+        held_out = _records(spark, tables_dir).filter(~is_training("record_id")).withColumn(M.LABEL, training_label("Result"))
+        write_table(M.sick_probability(held_out, model, keep=["record_id", "Age", "Gender", M.LABEL, "prediction"]), path)
+    return spark.read.parquet(path)
+
+
+def _labelled_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return heldout_scores(spark, tables_dir).filter(F.col(M.LABEL).isNotNull()).select(M.LABEL, "score")
+
+
 def heldout_cohort_flag_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Among held-out records aged 17 to 74 and 'Male' or 'Female', flagged count and rate per gender."""
-    model = saved_winner(spark, tables_dir)
-    held_out = _records(spark, tables_dir).filter(~is_training("record_id"))
+    held_out = heldout_scores(spark, tables_dir)
     cohort = held_out.filter(F.col("Age").between(17, 74) & F.col("Gender").isin("Male", "Female"))
-    scored = M.score(cohort, model)
-    per_gender = scored.groupBy("Gender").agg(
+    per_gender = cohort.groupBy("Gender").agg(
         F.count(F.lit(1)).alias("total_cases"),
         F.count_if(F.col("prediction") == F.lit(1.0)).alias("flagged_cases"),
     )
@@ -267,21 +286,14 @@ def heldout_cohort_flag_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def threshold_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Precision and recall of the winner's sick-class probability at thresholds 0 to 1 by 0.05, held-out records."""
-    model = saved_winner(spark, tables_dir)
-    _, test = M.split(M.labelled(_records(spark, tables_dir)))
-    return sweep_thresholds(M.sick_probability(test, model, keep=[M.LABEL]), score_col="score", label_col=M.LABEL)
+    return sweep_thresholds(_labelled_scores(spark, tables_dir), score_col="score", label_col=M.LABEL)
 
 
 def calibration_bins(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Observed sick share per tenth of the winner's sick-class probability on held-out records."""
-    model = saved_winner(spark, tables_dir)
-    _, test = M.split(M.labelled(_records(spark, tables_dir)))
-    return bin_calibration(M.sick_probability(test, model, keep=[M.LABEL]), score_col="score", label_col=M.LABEL)
+    return bin_calibration(_labelled_scores(spark, tables_dir), score_col="score", label_col=M.LABEL)
 
 
 def roc_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Area under the ROC curve of the winner's sick-class probability on held-out records."""
-    model = saved_winner(spark, tables_dir)
-    _, test = M.split(M.labelled(_records(spark, tables_dir)))
-    scored = M.sick_probability(test, model, keep=[M.LABEL])
-    return rank_sum_auc(scored, score_col="score", label_col=M.LABEL)
+    return rank_sum_auc(_labelled_scores(spark, tables_dir), score_col="score", label_col=M.LABEL)
