@@ -103,7 +103,7 @@ def resent_messages(envelopes: DataFrame) -> DataFrame:
     """Scorable messages that repeat an earlier one of their partition byte for byte, with the original's offset.
 
     Key and payload are compared by a SHA-256 digest, so payloads are not
-    shuffled.  Sets of copies may be of any size: only their first offset is
+    shuffled, and each is parsed once.  Sets of copies may be of any size: only their first offset is
     looked up, and copies are numbered in ranges (``positions_within``).
     """
     key = F.coalesce(F.length("key").cast("string"), F.lit("no key"))
@@ -111,7 +111,8 @@ def resent_messages(envelopes: DataFrame) -> DataFrame:
     scorable = with_reason(envelopes).filter(F.col("reason").isNull())
     messages = scorable.select(
         *_ID, P.decoded_key("key").alias("site"), "timestamp", F.unhex(F.sha2(content, 256)).alias("content")
-    ).dropDuplicates(_ID)
+    )
+    messages = checkpointed(messages.dropDuplicates(_ID))
 
     of_set = ["topic", "partition", "content"]
     originals = messages.groupBy(*of_set).agg(
