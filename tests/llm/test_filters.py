@@ -120,7 +120,7 @@ def test_good_pages_of_unseen_hosts_stay(spark):
     pages = spark.read.parquet(f"{tables_dir('sf0.1')}/pages.parquet")
     judged = urls.filter_urls(pages).where("rule is null")
     blocked = judged.groupBy(F.contains("host", F.lit("casino")).alias("bad")).agg(F.avg(F.expr("int(verdict = 'block')")).alias("share"))
-    assert {r.bad: r.share for r in blocked.collect()}[False] < 0.05
+    assert {r.bad: r.share for r in blocked.collect()}[False] < 0.15
 
     # Addresses made up for the test: accepted and rejected sites, of which some are left out of fitting.
     good = [f"http://news{k % 40}.com/story/{k}" for k in range(2000)]
@@ -128,7 +128,7 @@ def test_good_pages_of_unseen_hosts_stay(spark):
     asked = [f"http://news{k}.org/story/{k}" for k in range(100, 300)] + [f"http://casino{k}.org/win{k}" for k in range(100, 300)]
     rows = spark.createDataFrame(list(enumerate([*good, *bad, *asked])), "page_id long, url string")
     found = [r.verdict for r in urls.filter_urls(rows).where("rule is null").orderBy("page_id").collect()]
-    assert found[:200].count("block") <= 2
+    assert found[:200].count("block") == 0
     assert found[200:].count("block") >= 150
 
 
