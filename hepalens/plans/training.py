@@ -10,7 +10,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -149,6 +149,15 @@ def _save_winner(spark: SparkSession, rows: list[dict], fitted: dict[str, Pipeli
     return spark.read.parquet(f"{root}/comparison_report")
 
 
+def exclusion_reason() -> Column:
+    """Why a record can neither train nor test a model, null if it can."""
+    return (
+        F.when(F.col("Age").isNull(), F.lit("missing Age"))
+        .when(F.col("Result").isNull(), F.lit("missing Result"))
+        .when(~F.col("Result").isin(spec.RESULT_SICK, spec.RESULT_HEALTHY), F.lit("unknown Result"))
+    )
+
+
 def uploads_dir(spark: SparkSession, tables_dir: str) -> str:
     """Where training from uploads keeps its model and tables, apart from those of ``models_dir``."""
     return workspace.state_dir(spark, tables_dir, "upload_lines", "upload_models")
@@ -165,12 +174,7 @@ def train_from_uploads(spark: SparkSession, tables_dir: str, chosen: list[M.Cand
     """
     place = F.concat("file_name", F.lit(":"), F.col("line_no").cast("string"))
     records = parse_uploaded_lines(read_table(spark, tables_dir, "upload_lines")).withColumn("place", place)
-    reason = (
-        F.when(F.col("Age").isNull(), F.lit("missing Age"))
-        .when(F.col("Result").isNull(), F.lit("missing Result"))
-        .when(~F.col("Result").isin(spec.RESULT_SICK, spec.RESULT_HEALTHY), F.lit("unknown Result"))
-    )
-    judged = records.withColumn("reason", reason)
+    judged = records.withColumn("reason", exclusion_reason())
     root = uploads_dir(spark, tables_dir)
     excluded = judged.filter(F.col("reason").isNotNull()).groupBy("reason").agg(F.count(F.lit(1)).alias("n_rows"))
     write_table(excluded, f"{root}/excluded")
