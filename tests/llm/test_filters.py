@@ -134,8 +134,24 @@ def test_good_pages_of_unseen_hosts_stay(spark):
 
 def test_the_url_sample_is_bounded_before_it_is_collected(spark):
     rows = spark.range(20_000).selectExpr("id AS page_id", "'http://a' || id % 7 || '.com/' || if(id % 3 = 0, 'same', string(id)) AS url").repartition(20)
-    sample = urls.sample_urls(urls.with_rules(rows, urls.RULES), most=500)
-    assert 350 < sum(map(len, sample["allow"].values())) < 650 and not sample["block"]
+    judged = urls.with_rules(rows, urls.RULES)
+    assert urls.known_urls(judged) is None  # nothing is rejected here
+    spellings = judged.select("rule_verdict", "host", "spelling").distinct()
+    counts = urls.spelling_counts(spellings)
+    whole = spellings.agg(F.sum(F.octet_length("spelling"))).first()[0]
+    # Every character counts once per context length, in a bounded number of rows.
+    per_length = counts.groupBy("length").agg(F.sum("contexts"), F.sum("pairs"), F.count("*")).collect()
+    assert len(per_length) == urls.ORDER + 1 and all(r[1] == r[2] == whole and r[3] <= urls.BUCKETS for r in per_length)
+    assert {r[0]: r[3] for r in per_length}[0] < 50
+
+
+def test_every_url_with_a_rule_counts(spark):
+    """Both parts together hold every different URL, however many there are, and share no host."""
+    # Addresses made up for the test.
+    rows = spark.range(60_000).selectExpr("id AS page_id", "'http://a' || id % 97 || if(id % 2 = 0, '.com/', '.net/es/') || id AS url")
+    learnt, held = urls.known_urls(urls.with_rules(rows.unionByName(rows), urls.RULES))
+    assert learnt.count() + held.count() == 60_000
+    assert held.join(learnt, ["rule_verdict", "host"], "left_semi").isEmpty() and not held.isEmpty()
 
 
 def test_odd_urls(spark):
