@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from helpers import tables_dir
@@ -37,6 +38,18 @@ def test_all_training_rows_are_fitted(spark):
     kept.unpersist()
 
 
+def test_trees_over_some_hundred_thousand_rows_grow_in_one_pass(monkeypatch, spark):
+    def counted_again(*_):
+        raise AssertionError("rows were read again to split a node")
+
+    monkeypatch.setattr(forest.Forest, "_split_large", counted_again)
+    digits = F.array(*[(F.col("id") / 20**i % 20).cast("int").cast("double") for i in range(4)])
+    label = (F.xxhash64("id") % 2 == 0).cast("int")
+    rows = spark.range(150_000).select("id", array_to_vector(digits).alias(M.FEATURES), label.alias(M.LABEL))
+    model = M.random_forest(trees=2, depth=3).fit(rows)
+    assert model.trees.count() == 2
+
+
 def test_rows_of_one_label_give_a_single_leaf(monkeypatch, prepared):
     train, test = prepared
     monkeypatch.setattr(forest, "PIECE_ROWS", 300)
