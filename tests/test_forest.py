@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from helpers import tables_dir
@@ -50,6 +50,20 @@ def test_trees_over_some_hundred_thousand_rows_grow_in_one_pass(monkeypatch, spa
     assert model.trees.count() == 2
 
 
+def test_bin_limits_are_exact_without_all_values_in_one_task(monkeypatch, prepared):
+    rows = prepared[0]
+    shares = F.array(*[F.lit(k / 31) for k in range(32)])
+    slots = [vector_to_array(M.FEATURES)[i] for i in range(10)]
+    exact = rows.agg(*[F.percentile(x, shares).alias(str(i)) for i, x in enumerate(slots)]).first()
+
+    def all_in_one_task(*_):
+        raise AssertionError("all different values meet in one task")
+
+    monkeypatch.setattr(forest.F, "percentile", all_in_one_task)
+    limits = forest.bin_limits(rows, M.FEATURES)
+    assert [x.tolist() for x in limits] == [sorted({v for v in values if v < values[-1]}) for values in exact]
+
+
 def test_rows_of_one_label_give_a_single_leaf(monkeypatch, prepared):
     train, test = prepared
     monkeypatch.setattr(forest, "PIECE_ROWS", 300)
